@@ -32,7 +32,12 @@ DEFAULT_STATUS = "pending"
 # The name every missing customer name becomes.
 UNKNOWN = "unknown"
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tab to carriage return, space, next line,
+# no-break space, ogham space, the en quad to hair space block, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = ("\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_of(c: str | Column) -> Column:
@@ -40,8 +45,11 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space (tabs and newlines included)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (tabs and newlines included).
+
+    Only the two ends of the text are inspected, so long descriptions cost no more than short ones.
+    """
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def null_token(c: str | Column, tokens=NULL_TOKENS) -> Column:

@@ -118,8 +118,9 @@ def clean_sales(raw: DataFrame, swap_year_first: bool = False, collapse_null_key
     unkeyed = clean_columns(unkeyed, swap_year_first, status_map)
     # Keyed rows are unique per invoice id already, so only rows without an id can still be equal.
     unkeyed = collapse_equal_rows(unkeyed, (*group_by, *BUSINESS_COLUMNS), order).drop("copies")
+    present = [c for c in CLEAN_COLUMNS if c in df.columns]
     extras = [c for c in df.columns if c not in CLEAN_COLUMNS]
-    return keyed.unionByName(unkeyed).select(*CLEAN_COLUMNS, *extras)
+    return keyed.unionByName(unkeyed).select(*present, *extras)
 
 
 def invoice_order(invoice_id: str = "invoice_id", order=SOURCE_ORDER) -> list[Column]:
