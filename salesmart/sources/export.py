@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import BUSINESS_COLUMNS, CLEAN_COLUMNS
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# Values are kept exactly: surrounding blanks are data (invoice ids are never trimmed).
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,7 +46,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as headed UTF-8 CSV; dates ISO, timestamps ISO 8601, quotes doubled."""
     (df.write.mode("overwrite")
      .options(header="true", quote='"', escape='"', encoding="UTF-8", dateFormat="yyyy-MM-dd",
-              timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+              timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", ignoreLeadingWhiteSpace="false",
+              ignoreTrailingWhiteSpace="false")
      .csv(path))
 
 
