@@ -15,7 +15,7 @@ from salesmart.operators import cleaning, maintenance, metrics, quality, rules,
 from salesmart.plans import loads
 from salesmart.plans.dashboard import dashboard_metrics
 from salesmart.plans.warehouse import Warehouse, warehouse_setup
-from salesmart.session import run_folder
+from salesmart.session import run_folder, stage
 from salesmart.sources import export as export_io
 from salesmart.sources.publish import STAR_TABLES, jdbc_row_counts, write_jdbc
 
@@ -290,7 +290,7 @@ def restrict_delete(spark, data_dir):
     report, customers, products = maintenance.restrict_delete(
         _t(spark, data_dir, "key_purge"), s["wh_dim_customer"], s["wh_dim_product"], s["wh_fact_sales"])
     out = run_folder(spark, "restrict_delete")
-    report = report.checkpoint(eager=True)
+    report = stage(report, "restrict_delete_report")
     customers.write.parquet(f"{out}/dim_customer")
     products.write.parquet(f"{out}/dim_product")
     return report
@@ -301,7 +301,7 @@ def cascade_rekey(spark, data_dir):
     report, customers, facts = maintenance.cascade_rekey(
         _t(spark, data_dir, "customer_merge"), s["wh_dim_customer"], s["wh_fact_sales"])
     out = run_folder(spark, "cascade_rekey")
-    report = report.checkpoint(eager=True)
+    report = stage(report, "cascade_rekey_report")
     customers.write.parquet(f"{out}/dim_customer")
     facts.write.parquet(f"{out}/fact_sales")
     return report

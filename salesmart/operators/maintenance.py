@@ -9,7 +9,7 @@ aggregate), so a hot customer never moves as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import normalize_customer_id, strip
@@ -52,7 +52,11 @@ def restrict_delete(purges: DataFrame, customers: DataFrame, products: DataFrame
     fact_rows = F.when(F.col("_valid"), F.coalesce(F.col("_c_facts"), F.col("_p_facts"), F.lit(0))).otherwise(0)
     judged = judged.withColumns({"_stored": stored, "fact_rows": fact_rows.cast("bigint")})
     blocked = F.col("_valid") & F.col("_stored") & (F.col("fact_rows") > 0)
-    any_blocked = F.max(blocked.cast("int")).over(Window.partitionBy("dim_name")) > 0
+    # One statement per dimension: a single blocked key keeps all of that dimension's keys.
+    statements = judged.groupBy("dim_name").agg(F.max(blocked.cast("int")).alias("_blocked"))
+    judged = judged.join(statements, judged["dim_name"].eqNullSafe(statements["dim_name"])) \
+        .drop(statements["dim_name"])
+    any_blocked = F.col("_blocked") > 0
     outcome = (F.when(~F.col("_valid"), F.lit("invalid"))
                .when(~F.col("_stored"), F.lit("missing"))
                .when(F.col("fact_rows") > 0, F.lit("blocked"))

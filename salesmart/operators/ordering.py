@@ -1,11 +1,11 @@
 """Gap-free row numbering in a global order without funnelling the data through one task.
 
 An unpartitioned ``row_number()`` window sorts the whole table in a single task. Instead the
-rows are range-partitioned on the order, sorted within each partition and checkpointed to the
-shared checkpoint folder (so the layout is fixed even if tasks are retried or executors are
-lost). Each partition's row count then gives its starting offset, and a row's number is its
-partition offset plus its place inside the partition. Only one row per partition ever meets in
-a single task.
+rows are range-partitioned on the order and sorted within each partition; each row records its
+partition and its place in it, and the result is written once to the shared checkpoint folder
+(so the numbering is fixed even if tasks are retried or executors are lost). Each partition's
+row count then gives its starting offset, and a row's number is its partition offset plus its
+place inside the partition. Only one row per partition ever meets in a single task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import checkpoint_root
+from salesmart.session import stage
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -25,11 +25,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position", star
     Rows that tie in ``order`` get distinct, consecutive numbers in an unspecified order.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    with_id = laid_out.withColumn("_mid", F.monotonically_increasing_id())
+    laid_out = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+                .withColumn("_mid", F.monotonically_increasing_id()))
+    with_id = stage(laid_out, "ordered")
     part = F.shiftright(F.col("_mid"), _PART_BITS)
     place = F.col("_mid").bitwiseAND((1 << _PART_BITS) - 1)
     # One row per partition: a tiny table whose size is bounded by the partition count.

@@ -177,13 +177,19 @@ def column_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_check(facts: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
-    """Facts whose non-null customer, product or date key matches no dimension row."""
+    """Facts whose non-null customer, product or date key matches no dimension row.
+
+    Facts are first reduced to their distinct keys (merged inside each task, so a hot customer
+    costs one row per task), the orphan keys are found against the dimension, and only then are
+    the facts matched to that, normally tiny, set of orphans.
+    """
     links = (("customer_id", customers), ("product_id", products), ("date_id", dates))
-    parts = [
-        facts.where(F.col(k).isNotNull()).join(dim.select(k), k, "left_anti")
-        .select("sale_id", F.lit(k).alias("fk_column"), F.col(k).cast("string").alias("key_value"))
-        for k, dim in links
-    ]
+    parts = []
+    for k, dim in links:
+        used = facts.where(F.col(k).isNotNull()).select(k).distinct()
+        orphans = used.join(dim.select(k).where(F.col(k).isNotNull()), k, "left_anti")
+        parts.append(facts.join(orphans, k, "left_semi")
+                     .select("sale_id", F.lit(k).alias("fk_column"), F.col(k).cast("string").alias("key_value")))
     return reduce(DataFrame.unionByName, parts)
 
 

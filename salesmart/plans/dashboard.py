@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.metrics import pending_summary, ranked_customers, sales_by_month, top_customer_order
+from salesmart.session import stage
 from salesmart.sources.publish import json_records, write_json_lines
 
 
@@ -21,6 +22,6 @@ def dashboard_metrics(facts: DataFrame, dates: DataFrame, customers: DataFrame,
                                   ["customer_name", "total"]))
         .unionByName(json_records("pending_summary", pending_summary(facts), [F.lit(1)])))
     if path is not None:
-        records = records.checkpoint(eager=True)
+        records = stage(records, "dashboard_records")
         write_json_lines(records, path)
     return records

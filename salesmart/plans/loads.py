@@ -29,6 +29,7 @@ from salesmart.operators.star import (
     with_invoice_position,
 )
 from salesmart.plans.warehouse import Warehouse
+from salesmart.session import stage
 from salesmart.sources.export import write_clean_csv
 
 
@@ -79,8 +80,8 @@ def plan_load(positioned: DataFrame, warehouse: Warehouse, skip_existing: bool =
                      (F.year("issue_date") * 10000 + F.month("issue_date") * 100
                       + F.dayofmonth("issue_date")).cast("int").alias("date_id"),
                      "qty", "total", "status", *carry))
-    return LoadResult(customers.checkpoint(eager=True), products.checkpoint(eager=True),
-                      dates.checkpoint(eager=True), facts.checkpoint(eager=True))
+    return LoadResult(stage(customers, "load_customers"), stage(products, "load_products"),
+                      stage(dates, "load_dates"), stage(facts, "load_facts"))
 
 
 def apply_load(result: LoadResult, warehouse: Warehouse) -> None:
@@ -140,7 +141,11 @@ def load_batches_in_order(export: DataFrame, warehouse: Warehouse,
     the warehouse is written once with the facts partitioned by batch day, so the state after any
     batch is the prefix of batch-day partitions. Returns the final facts.
     """
-    day = batch_day if batch_day is not None else F.to_date(F.col("exported_at"))
+    if batch_day is None:
+        # The UTC calendar day, whatever the session's time zone.
+        zone = export.sparkSession.conf.get("spark.sql.session.timeZone")
+        batch_day = F.to_date(F.to_utc_timestamp(F.col("exported_at"), zone))
+    day = batch_day
     batched = export.withColumn("batch_day", day)
     clean = clean_sales(batched, group_by=("batch_day",))
     order = [F.col("batch_day").asc()] + invoice_order()

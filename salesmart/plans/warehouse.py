@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.star import calendar_range, insert_if_absent
+from salesmart.session import stage
 
 # Column definitions of the four star tables. Facts default to qty 1, status 'paid' and the
 # load time, as the full schema defines.
@@ -96,9 +97,14 @@ class Warehouse:
     def fill_calendar(self, start: str = CALENDAR_START, end: str = CALENDAR_END) -> None:
         """Add the days of [start, end] whose date_id is not stored; stored days stay untouched."""
         days = calendar_range(self.spark, start, end)
-        new_days = insert_if_absent(days, self.table("dim_date"), "date_id").checkpoint(eager=True)
+        new_days = stage(insert_if_absent(days, self.table("dim_date"), "date_id"), "new_days")
         self.append("dim_date", new_days)
 
+    def analyze(self) -> None:
+        """Collect table and column statistics of the four star tables for the cost-based optimizer."""
+        for table in STAR_DDL:
+            self.spark.sql(f"ANALYZE TABLE {self.name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
+
     def row_counts(self) -> DataFrame:
         """(table_name, row_count) of the four star tables."""
         parts = [self.table(t).agg(F.count(F.lit(1)).alias("row_count"))

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cpus: int | str = "*", app: str = "salesmart", shuffle_partitions: int = 8) -> SparkSession:
@@ -58,6 +58,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint location and read it back.
+
+    This cuts the lineage like a checkpoint, but computes ``df`` a single time: later steps read
+    the written files, so retried tasks or lost executors cannot change what they see.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of ``path`` when it is local, else None."""
     if path.startswith("file:"):

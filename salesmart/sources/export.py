@@ -46,7 +46,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as headed UTF-8 CSV; dates ISO, timestamps ISO 8601, quotes doubled."""
     (df.write.mode("overwrite")
      .options(header="true", quote='"', escape='"', encoding="UTF-8", dateFormat="yyyy-MM-dd",
-              timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", ignoreLeadingWhiteSpace="false",
+              timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", timeZone="UTC", ignoreLeadingWhiteSpace="false",
               ignoreTrailingWhiteSpace="false")
      .csv(path))
 
