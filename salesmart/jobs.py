@@ -157,6 +157,10 @@ def customer_name_conflicts(spark, data_dir):
     return quality.customer_name_conflicts(_clean(spark, data_dir))
 
 
+def export_lateness(spark, data_dir):
+    return quality.export_lateness(_clean(spark, data_dir))
+
+
 # ---- star schema from the export ------------------------------------------------------------
 
 def dim_customer(spark, data_dir):

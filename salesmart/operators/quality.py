@@ -118,6 +118,27 @@ def customer_name_conflicts(clean: DataFrame) -> DataFrame:
             .where(F.col("names") >= 2))
 
 
+def export_lateness(clean: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """How late invoices reach the export, per invoice month.
+
+    For every dated clean row the lag is the number of days from its invoice date to the UTC day
+    its export file was written. Per (year, month) of the invoice date: invoices, late_invoices
+    (lag of ``late_after_days`` or more), max_lag_days and avg_lag_days (rounded to 2 decimals).
+    Late lines are the ones a monthly report closed too early would miss.
+    """
+    zone = clean.sparkSession.conf.get("spark.sql.session.timeZone")
+    exported_day = F.to_date(F.to_utc_timestamp(F.col("exported_at"), zone))
+    lag = F.datediff(exported_day, F.col("issue_date"))
+    dated = clean.where(F.col("issue_date").isNotNull() & F.col("exported_at").isNotNull()).select(
+        F.year("issue_date").alias("year"), F.month("issue_date").alias("month"), lag.alias("lag"))
+    return (dated.groupBy("year", "month")
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.count_if(F.col("lag") >= late_after_days).alias("late_invoices"),
+                 F.max("lag").alias("max_lag_days"),
+                 F.round(F.avg("lag"), 2).cast("decimal(12,2)").alias("avg_lag_days"))
+            .orderBy("year", "month"))
+
+
 # Warehouse columns that must hold unique values, per stored table.
 UNIQUE_COLUMNS = (
     ("wh_dim_customer", "customer_id"),

@@ -102,3 +102,27 @@ def test_profile_columns_against_pandas(spark, data_root):
         nulls = int(values.isna().sum())
         distinct = values.dropna().nunique()
         assert got[c] == (nulls, distinct), c
+
+
+def test_export_lateness_against_pandas(spark, sf01):
+    from salesmart.operators.cleaning import clean_sales
+
+    clean = clean_sales(spark.read.parquet(f"{sf01}/invoice_export.parquet"))
+    got = {(r["year"], r["month"]): (r["invoices"], r["late_invoices"], r["max_lag_days"], float(r["avg_lag_days"]))
+           for r in quality.export_lateness(clean).collect()}
+    pdf = clean.select("issue_date", "exported_at").toPandas().dropna()
+    exported = pdf["exported_at"].dt.tz_convert("UTC").dt.tz_localize(None).dt.normalize() \
+        if pdf["exported_at"].dt.tz is not None else pdf["exported_at"].dt.normalize()
+    lag = (exported - dt_index(pdf["issue_date"])).dt.days
+    frame = pdf.assign(lag=lag, year=[d.year for d in pdf["issue_date"]], month=[d.month for d in pdf["issue_date"]])
+    for (y, m), g in frame.groupby(["year", "month"]):
+        expected = (len(g), int((g["lag"] >= 30).sum()), int(g["lag"].max()), round(float(g["lag"].mean()), 2))
+        assert got[(y, m)][:3] == expected[:3]
+        assert abs(got[(y, m)][3] - expected[3]) <= 0.01
+    assert len(got) == frame.groupby(["year", "month"]).ngroups
+
+
+def dt_index(dates):
+    import pandas as pd
+
+    return pd.to_datetime(dates)
