@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 from salesmart.functions.dates import normalize_date
 from salesmart.functions.numbers import INTEGER_NUMBER, is_decimal_text, parse_money
-from salesmart.functions.text import null_token, strip
+from salesmart.functions.text import NULL_TOKENS, null_token, strip
 from salesmart.operators.cleaning import BUSINESS_COLUMNS, SOURCE_ORDER, map_null_tokens
 
 
@@ -274,3 +274,36 @@ UNION ALL SELECT 'wh_dim_customer', 'customer_name', 'max_length_200',
 UNION ALL SELECT 'wh_fact_sales', 'total', 'decimal_12_2', COUNT(*) FILTER (WHERE abs(total) >= 10000000000)
 FROM wh_fact_sales
 """
+
+
+_BUSINESS_SQL = ", ".join(BUSINESS_COLUMNS)
+_NULL_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+DEDUP_EXACT_SQL = f"""
+SELECT {_BUSINESS_SQL}, export_file, exported_at, line_no, copies FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY {_BUSINESS_SQL} ORDER BY export_file DESC, line_no DESC) AS rn,
+         COUNT(*) OVER (PARTITION BY {_BUSINESS_SQL}) AS copies
+  FROM invoice_export) WHERE rn = 1
+"""
+
+DUPLICATE_INVOICE_REPORT_SQL = f"""
+WITH raw AS (
+  SELECT * REPLACE (CASE WHEN invoice_id IN ({_NULL_TOKENS_SQL}) THEN NULL ELSE invoice_id END AS invoice_id)
+  FROM invoice_export),
+lines AS (
+  SELECT invoice_id, COUNT(*) AS lines, max(export_file) AS kept_file FROM raw
+  WHERE invoice_id IS NOT NULL GROUP BY invoice_id HAVING COUNT(*) >= 2),
+variants AS (SELECT invoice_id, COUNT(*) AS variants FROM (SELECT DISTINCT {_BUSINESS_SQL} FROM raw)
+  WHERE invoice_id IS NOT NULL GROUP BY invoice_id),
+kept AS (SELECT r.invoice_id, max(r.line_no) AS kept_line FROM raw r JOIN lines l
+  ON r.invoice_id = l.invoice_id AND r.export_file = l.kept_file GROUP BY r.invoice_id)
+SELECT l.invoice_id, l.lines, v.variants, l.kept_file, k.kept_line
+FROM lines l JOIN variants v USING (invoice_id) JOIN kept k USING (invoice_id)
+"""
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE v IS NULL) AS nulls, COUNT(DISTINCT v) AS \"distinct\" "
+     f"FROM (SELECT CASE WHEN {c} IN ({_NULL_TOKENS_SQL}) THEN NULL ELSE {c} END AS v FROM invoice_export)"
+     for c in (*BUSINESS_COLUMNS, "export_file")]
+    + [f"SELECT '{c}', COUNT(*) FILTER (WHERE {c} IS NULL), COUNT(DISTINCT {c}) FROM invoice_export"
+       for c in ("exported_at", "line_no")])

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import normalize_date
 from salesmart.functions.numbers import coerce_quantity, impute_total, parse_money
 from salesmart.functions.text import (
+    NULL_TOKENS,
+    WHITE_SPACE,
     canonical_status,
     derive_customer_id,
     normalize_customer_id,
@@ -94,3 +96,63 @@ def canonical_status_report(raw: DataFrame) -> DataFrame:
     """Every distinct raw status and the canonical status it maps to."""
     values = raw.select(F.col("status").alias("status_raw")).distinct()
     return values.select("status_raw", canonical_status("status_raw").alias("status"))
+
+
+# Reference SQL (DuckDB) for the rule reports over the raw export table.
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+_SPACE_SQL = " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE)
+
+
+def _mapped_sql(column: str) -> str:
+    return f"CASE WHEN {column} IN ({_TOKENS_SQL}) THEN NULL ELSE {column} END"
+
+
+def _stripped_sql(column: str) -> str:
+    return f"trim({_mapped_sql(column)}, {_SPACE_SQL})"
+
+
+NULL_TOKENS_SQL = "SELECT value_raw, " + _mapped_sql("value_raw") + " AS value FROM (" + " UNION ".join(
+    f"SELECT {c} AS value_raw FROM invoice_export" for c in BUSINESS_COLUMNS) + ")"
+
+CANONICAL_STATUS_SQL = f"""
+SELECT status_raw, CASE
+  WHEN lower({_stripped_sql('status_raw')}) IN ('paid', 'pagado', 'completado', 'completed') THEN 'paid'
+  WHEN lower({_stripped_sql('status_raw')}) IN ('pending', 'processing') THEN 'pending'
+  WHEN lower({_stripped_sql('status_raw')}) = 'refunded' THEN 'refunded'
+  WHEN lower({_stripped_sql('status_raw')}) IN ('cancelled', 'canceled') THEN 'cancelled'
+  ELSE 'pending' END AS status
+FROM (SELECT DISTINCT status AS status_raw FROM invoice_export)
+"""
+
+NORMALIZE_CUSTOMER_ID_SQL = f"""
+SELECT customer_id_raw, CASE WHEN upper({_stripped_sql('customer_id_raw')}) IN ('', 'NAN') THEN NULL
+  ELSE upper({_stripped_sql('customer_id_raw')}) END AS customer_id
+FROM (SELECT DISTINCT customer_id AS customer_id_raw FROM invoice_export)
+"""
+
+NORMALIZE_CUSTOMER_NAME_SQL = f"""
+SELECT customer_name_raw, COALESCE(CASE WHEN lower({_stripped_sql('customer_name_raw')}) IN ('', 'nan') THEN NULL
+  ELSE lower({_stripped_sql('customer_name_raw')}) END, 'unknown') AS customer_name
+FROM (SELECT DISTINCT customer_name AS customer_name_raw FROM invoice_export)
+"""
+
+DERIVE_CUSTOMER_ID_SQL = f"""
+SELECT customer_id_raw, customer_name_raw,
+  COALESCE(CASE WHEN upper({_stripped_sql('customer_id_raw')}) IN ('', 'NAN') THEN NULL
+                ELSE upper({_stripped_sql('customer_id_raw')}) END,
+           'C-' || substr(sha1(COALESCE(CASE WHEN lower({_stripped_sql('customer_name_raw')}) IN ('', 'nan') THEN NULL
+                ELSE lower({_stripped_sql('customer_name_raw')}) END, 'unknown')), 1, 16)) AS customer_id
+FROM (SELECT DISTINCT customer_id AS customer_id_raw, customer_name AS customer_name_raw FROM invoice_export)
+"""
+
+NORMALIZE_TEXT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, value_raw, CASE WHEN {_stripped_sql('value_raw')} IN ('', 'nan') THEN NULL "
+    f"ELSE {_stripped_sql('value_raw')} END AS value FROM (SELECT DISTINCT {c} AS value_raw FROM invoice_export)"
+    for c in ("item_description", "status"))
+
+COERCE_QUANTITY_SQL = f"""
+SELECT qty_raw, CASE WHEN regexp_full_match(COALESCE({_stripped_sql('qty_raw')}, ''),
+                                            '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+  THEN COALESCE(TRY_CAST(trunc(TRY_CAST({_stripped_sql('qty_raw')} AS DOUBLE)) AS INTEGER), 0) ELSE 0 END AS qty
+FROM (SELECT DISTINCT qty AS qty_raw FROM invoice_export)
+"""

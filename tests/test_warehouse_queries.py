@@ -8,9 +8,9 @@ import duckdb
 import pytest
 
 from salesmart import jobs
-from salesmart.operators import metrics, quality
+from salesmart.operators import metrics, quality, rules
 
-TABLES = ("wh_fact_sales", "wh_dim_customer", "wh_dim_product", "wh_dim_date")
+TABLES = ("wh_fact_sales", "wh_dim_customer", "wh_dim_product", "wh_dim_date", "invoice_export")
 
 # (query job, reference SQL, whether row order is part of the result)
 CASES = [
@@ -29,6 +29,16 @@ CASES = [
     (jobs.foreign_key_check, quality.FOREIGN_KEY_CHECK_SQL, False),
     (jobs.unique_key_check, quality.UNIQUE_KEY_CHECK_SQL, False),
     (jobs.column_constraint_check, quality.COLUMN_CONSTRAINT_CHECK_SQL, False),
+    (jobs.dedup_exact, quality.DEDUP_EXACT_SQL, False),
+    (jobs.duplicate_invoice_report, quality.DUPLICATE_INVOICE_REPORT_SQL, False),
+    (jobs.profile_columns, quality.PROFILE_COLUMNS_SQL, False),
+    (jobs.null_tokens, rules.NULL_TOKENS_SQL, False),
+    (jobs.canonical_status, rules.CANONICAL_STATUS_SQL, False),
+    (jobs.normalize_customer_id, rules.NORMALIZE_CUSTOMER_ID_SQL, False),
+    (jobs.normalize_customer_name, rules.NORMALIZE_CUSTOMER_NAME_SQL, False),
+    (jobs.derive_customer_id, rules.DERIVE_CUSTOMER_ID_SQL, False),
+    (jobs.normalize_text, rules.NORMALIZE_TEXT_SQL, False),
+    (jobs.coerce_quantity, rules.COERCE_QUANTITY_SQL, False),
 ]
 
 
