@@ -57,7 +57,7 @@ def prepare_date_text(c: str | Column) -> Column:
     """Strip, keep the text before the first space, drop a 'T<digit>...' time part, unify separators."""
     s = strip(null_token(c))
     s = F.substring_index(s, " ", 1)
-    s = F.regexp_replace(s, r"(?s)T[0-9].*$", "")
+    s = F.when(s.contains("T"), F.regexp_replace(s, r"(?s)T[0-9].*$", "")).otherwise(s)
     return F.translate(s, "/.", "--")
 
 

@@ -45,11 +45,11 @@ def parse_money(c: str | Column, dtype: str = MONEY_TYPE) -> Column:
 def coerce_quantity(c: str | Column) -> Column:
     """Whole units truncated toward zero; 0 when unreadable or outside the 32-bit range."""
     s = strip(null_token(c))
-    plain = F.regexp_extract(s, r"^([+-]?)([0-9]*)", 0)
-    no_exponent = F.when(F.regexp_replace(plain, r"^[+-]", "") == "", F.lit("0")).otherwise(plain)
+    # Without an exponent, truncation is the text before the decimal point ('-.5' and '.5' read as 0).
+    whole = F.substring_index(s, ".", 1)
     value = (F.when(~is_decimal_text(s), F.lit(None).cast("int"))
-             .when(s.rlike("[eE]"), s.try_cast("decimal(38,18)").try_cast("int"))
-             .otherwise(no_exponent.try_cast("int")))
+             .when(s.contains("e") | s.contains("E"), s.try_cast("decimal(38,18)").try_cast("int"))
+             .otherwise(whole.try_cast("int")))
     return F.coalesce(value, F.lit(0))
 
 

@@ -6,17 +6,29 @@ into the clean invoice table: for each invoice id the latest line in source orde
 file with an earlier position does not replace a later line), and lines without an id are kept
 unless equal in all cleaned columns. Nothing is dropped for lateness.
 
-Parquet has no MERGE, so the table is kept as versions: micro-batch ``n`` reads the newest
-committed version before ``n``, merges, and writes version ``n``. A micro-batch that is run again
-after a stop rewrites the same version from the same inputs, so a restart neither loses nor
-repeats lines. The monthly revenue table is rewritten from each new version in the same step.
+Parquet has no MERGE, so the table is hash-bucketed (by invoice id, or by the whole cleaned line
+when there is no id) and kept as versions: micro-batch ``n`` rewrites only the buckets its lines
+fall into, from their newest committed version before ``n``, as version ``n``. Reading the table
+takes, for every bucket, its newest committed version. A micro-batch that runs again after a stop
+rebuilds the same version from the same inputs, so a restart neither loses nor repeats lines.
+Monthly revenue is kept per bucket the same way and summed over buckets when read, so a
+micro-batch costs in proportion to the buckets it touches, not to the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from salesmart.operators.cleaning import (
     BUSINESS_COLUMNS,
@@ -33,7 +45,26 @@ EXPORT_SCHEMA = StructType(
     + [StructField("export_file", StringType()), StructField("exported_at", TimestampType()),
        StructField("line_no", LongType())])
 
+CLEAN_SCHEMA = StructType([
+    StructField("invoice_id", StringType()), StructField("issue_date", DateType()),
+    StructField("customer_id", StringType()), StructField("customer_name", StringType()),
+    StructField("item_description", StringType()), StructField("qty", IntegerType()),
+    StructField("unit_price", DecimalType(18, 4)), StructField("total", DecimalType(18, 2)),
+    StructField("status", StringType()), StructField("export_file", StringType()),
+    StructField("exported_at", TimestampType()), StructField("line_no", LongType())])
+
+MONTHLY_SCHEMA = StructType([StructField("year", IntegerType()), StructField("month", IntegerType()),
+                             StructField("total", DecimalType(38, 2))])
+
 MONTHLY_AMOUNT = "decimal(28,2)"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(buckets: int) -> Column:
+    """The bucket of a clean line: by invoice id, or by all cleaned columns when it has no id."""
+    by_id = F.xxhash64(F.lit("id"), F.col("invoice_id"))
+    by_line = F.xxhash64(F.lit("line"), *[F.col(c) for c in BUSINESS_COLUMNS])
+    return F.pmod(F.when(F.col("invoice_id").isNotNull(), by_id).otherwise(by_line), F.lit(buckets)).cast("int")
 
 
 def merge_clean(rows: DataFrame, order=SOURCE_ORDER) -> DataFrame:
@@ -43,52 +74,67 @@ def merge_clean(rows: DataFrame, order=SOURCE_ORDER) -> DataFrame:
     return keyed.unionByName(unkeyed).select(*CLEAN_COLUMNS)
 
 
-def monthly_revenue(clean: DataFrame) -> DataFrame:
-    """(year, month, total) over the dated rows of a clean table."""
+def monthly_revenue(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """(year, month, total) over the dated rows of a clean table, optionally also per ``by`` columns."""
     return (clean.where(F.col("issue_date").isNotNull())
-            .groupBy(F.year("issue_date").alias("year"), F.month("issue_date").alias("month"))
-            .agg(F.sum("total").cast(MONTHLY_AMOUNT).alias("total")))
+            .groupBy(*by, F.year("issue_date").alias("year"), F.month("issue_date").alias("month"))
+            .agg(F.sum("total").alias("total")))
+
 
+class BucketedVersions:
+    """A Parquet table under ``path`` kept as versions that each rewrite some hash buckets.
 
-class VersionedTable:
-    """A Parquet table kept as numbered versions under ``path``; a version counts once committed."""
+    ``v=<version>/bucket=<b>/`` holds bucket ``b`` as of that version; a version counts once its
+    write committed. The table is, per bucket, the newest committed version holding it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
         jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._root = jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._root.getFileSystem(self._conf)
-        self._jvm = jvm
+        self._hadoop_path = jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._root = self._hadoop_path(self.path)
+        self._fs = self._root.getFileSystem(conf)
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:012d}"
 
-    def committed(self) -> list[int]:
+    def _committed(self) -> list[tuple[int, str]]:
         if not self._fs.exists(self._root):
             return []
         out = []
         for status in self._fs.listStatus(self._root):
             name = status.getPath().getName()
-            done = self._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v=") and self._fs.exists(done):
-                out.append(int(name[2:]))
+            if name.startswith("v=") and self._fs.exists(self._hadoop_path(status.getPath(), "_SUCCESS")):
+                out.append((int(name[2:]), status.getPath().toString()))
         return sorted(out)
 
-    def latest_before(self, version: int | None = None) -> int | None:
-        versions = [v for v in self.committed() if version is None or v < version]
-        return versions[-1] if versions else None
-
-    def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame | None:
-        v = self.latest_before(None) if version is None else version
-        if v is None:
-            return None
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(self.version_path(v))
+    def bucket_paths(self, before: int | None = None, buckets: set[int] | None = None) -> dict[int, str]:
+        """bucket -> folder of its newest committed version (older than ``before`` when given)."""
+        latest: dict[int, str] = {}
+        for version, folder in self._committed():
+            if before is not None and version >= before:
+                continue
+            for status in self._fs.listStatus(self._hadoop_path(folder)):
+                name = status.getPath().getName()
+                if name.startswith("bucket="):
+                    b = int(name[len("bucket="):])
+                    if buckets is None or b in buckets:
+                        latest[b] = status.getPath().toString()
+        return latest
+
+    def read(self, before: int | None = None, buckets: set[int] | None = None) -> DataFrame:
+        paths = list(self.bucket_paths(before, buckets).values())
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        """Write version ``version`` of the buckets present in ``df`` (which carries a ``bucket`` column)."""
+        (df.repartition(F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
+         .parquet(self.version_path(version)))
 
 
 def export_stream(spark: SparkSession, landing: str, file_format: str = "parquet",
@@ -96,41 +142,65 @@ def export_stream(spark: SparkSession, landing: str, file_format: str = "parquet
     """A stream of raw export lines from files arriving under ``landing``, every business column text."""
     reader = spark.readStream.schema(EXPORT_SCHEMA).format(file_format)
     if file_format == "csv":
-        reader = reader.options(header="true", quote='"', escape='"', multiLine="true")
+        reader = reader.options(header="true", quote='"', escape='"', multiLine="true",
+                                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing)
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_table: VersionedTable,
-                 monthly_table: VersionedTable | None = None) -> None:
-    """Merge one micro-batch of raw lines into the clean table (and refresh monthly revenue)."""
-    cleaned = clean_columns(map_null_tokens(batch.select(*[c for c in EXPORT_SCHEMA.fieldNames()])))
-    previous = clean_table.latest_before(batch_id)
-    rows = cleaned.select(*CLEAN_COLUMNS)
-    if previous is not None:
-        rows = clean_table.read(previous).select(*CLEAN_COLUMNS).unionByName(rows)
-    merged = merge_clean(rows)
-    clean_table.write(merged, batch_id)
-    if monthly_table is not None:
-        monthly_table.write(monthly_revenue(clean_table.read(batch_id)), batch_id)
+def upsert_batch(batch: DataFrame, batch_id: int, table: BucketedVersions,
+                 monthly: BucketedVersions | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one micro-batch of raw lines into the buckets of the clean table it touches."""
+    cleaned = (clean_columns(map_null_tokens(batch.select(*EXPORT_SCHEMA.fieldNames())))
+               .select(*CLEAN_COLUMNS).withColumn("bucket", bucket_of(buckets))).persist()
+    try:
+        # At most ``buckets`` values: the list of folders this micro-batch rewrites.
+        touched = {r[0] for r in cleaned.select("bucket").distinct().collect()}
+        if not touched:
+            return
+        previous = table.read(before=batch_id, buckets=touched)
+        rows = previous.select(*CLEAN_COLUMNS).unionByName(cleaned.drop("bucket"))
+        merged = merge_clean(rows).withColumn("bucket", bucket_of(buckets))
+        table.write(merged, batch_id)
+    finally:
+        cleaned.unpersist()
+    if monthly is not None:
+        fresh = table.read(buckets=touched).withColumn("bucket", bucket_of(buckets))
+        per_bucket = monthly_revenue(fresh, by=("bucket",)).withColumn("total", F.col("total").cast("decimal(38,2)"))
+        monthly.write(per_bucket, batch_id)
+
+
+def read_monthly(monthly_table: BucketedVersions) -> DataFrame:
+    """Monthly revenue over all buckets, oldest month first."""
+    return (monthly_table.read().groupBy("year", "month").agg(F.sum("total").cast(MONTHLY_AMOUNT).alias("total"))
+            .orderBy("year", "month"))
 
 
 def ingest_exports(spark: SparkSession, landing: str, clean_path: str, checkpoint: str,
                    monthly_path: str | None = None, file_format: str = "parquet",
-                   max_files_per_trigger: int | None = None, available_now: bool = True):
+                   max_files_per_trigger: int | None = None, available_now: bool = True,
+                   buckets: int = DEFAULT_BUCKETS):
     """Start the ingestion stream. With ``available_now`` it processes what has arrived and stops.
 
-    Returns the streaming query; the clean table (and monthly revenue) are read with
-    ``VersionedTable(spark, path).read()``.
+    Returns the streaming query; read the results with ``clean_table(spark, clean_path).read()``
+    and ``read_monthly(monthly_table(spark, monthly_path))``.
     """
-    clean_table = VersionedTable(spark, clean_path)
-    monthly_table = VersionedTable(spark, monthly_path) if monthly_path else None
+    clean = clean_table(spark, clean_path)
+    monthly = monthly_table(spark, monthly_path) if monthly_path else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, batch, batch_id, clean_table, monthly_table)
+        upsert_batch(batch, batch_id, clean, monthly, buckets)
 
     writer = (export_stream(spark, landing, file_format, max_files_per_trigger).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def clean_table(spark: SparkSession, path: str) -> BucketedVersions:
+    return BucketedVersions(spark, path, CLEAN_SCHEMA)
+
+
+def monthly_table(spark: SparkSession, path: str) -> BucketedVersions:
+    return BucketedVersions(spark, path, MONTHLY_SCHEMA)

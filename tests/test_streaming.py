@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import CLEAN_COLUMNS, clean_sales
-from salesmart.streaming.ingest import VersionedTable, ingest_exports, monthly_revenue
+from salesmart.streaming.ingest import clean_table, ingest_exports, monthly_revenue, monthly_table, read_monthly
 
 
 def canon(df):
@@ -24,12 +24,12 @@ def test_stream_upsert_survives_a_restart(spark, data_root):
     for i, group in enumerate(arrivals[:2]):
         export.where(F.to_date("exported_at").isin(group)).write.parquet(f"{root}/landing/a={i}")
     kwargs = dict(clean_path=f"{root}/clean", checkpoint=f"{root}/ckpt", monthly_path=f"{root}/monthly",
-                  max_files_per_trigger=1)
+                  max_files_per_trigger=1, buckets=8)
     ingest_exports(spark, f"{root}/landing/a=*", **kwargs).awaitTermination()
     export.where(F.to_date("exported_at").isin(arrivals[2])).write.parquet(f"{root}/landing/a=2")
     ingest_exports(spark, f"{root}/landing/a=*", **kwargs).awaitTermination()  # resumes from the checkpoint
-    table = VersionedTable(spark, f"{root}/clean").read()
+    table = clean_table(spark, f"{root}/clean").read()
     assert canon(table) == canon(clean_sales(export))
-    monthly = VersionedTable(spark, f"{root}/monthly").read()
-    expected = monthly_revenue(clean_sales(export))
-    assert sorted(map(tuple, monthly.collect())) == sorted(map(tuple, expected.collect()))
+    monthly = read_monthly(monthly_table(spark, f"{root}/monthly"))
+    expected = monthly_revenue(clean_sales(export)).orderBy("year", "month")
+    assert [tuple(r) for r in monthly.collect()] == [tuple(r) for r in expected.collect()]
