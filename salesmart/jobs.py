@@ -126,9 +126,7 @@ def sort_by_invoice(spark, data_dir):
 
 
 def sales_by_month_from_raw(spark, data_dir):
-    clean = _clean(spark, data_dir).where(F.col("issue_date").isNotNull())
-    return (clean.groupBy(F.year("issue_date").alias("year"), F.month("issue_date").alias("month"))
-            .agg(F.sum("total").cast(AMOUNT).alias("total")).orderBy("year", "month"))
+    return star.monthly_totals(_clean(spark, data_dir))
 
 
 # ---- profiles and reports over the raw export -----------------------------------------------

@@ -129,13 +129,14 @@ def export_lateness(clean: DataFrame, late_after_days: int = 30) -> DataFrame:
     zone = clean.sparkSession.conf.get("spark.sql.session.timeZone")
     exported_day = F.to_date(F.to_utc_timestamp(F.col("exported_at"), zone))
     lag = F.datediff(exported_day, F.col("issue_date"))
-    dated = clean.where(F.col("issue_date").isNotNull() & F.col("exported_at").isNotNull()).select(
-        F.year("issue_date").alias("year"), F.month("issue_date").alias("month"), lag.alias("lag"))
-    return (dated.groupBy("year", "month")
-            .agg(F.count(F.lit(1)).alias("invoices"),
+    # Rows without a lag (no date) are counted out by the aggregates, not filtered before them.
+    rows = clean.select(F.year("issue_date").alias("year"), F.month("issue_date").alias("month"), lag.alias("lag"))
+    return (rows.groupBy("year", "month")
+            .agg(F.count("lag").alias("invoices"),
                  F.count_if(F.col("lag") >= late_after_days).alias("late_invoices"),
                  F.max("lag").alias("max_lag_days"),
                  F.round(F.avg("lag"), 2).cast("decimal(12,2)").alias("avg_lag_days"))
+            .where(F.col("invoices") > 0)
             .orderBy("year", "month"))
 
 

@@ -50,11 +50,25 @@ def dim_product(positioned: DataFrame, start: int | Column = 1) -> DataFrame:
 
 
 def dim_date(clean: DataFrame, date_column: str = "issue_date") -> DataFrame:
-    """One row per distinct non-null invoice date, with all calendar attributes."""
-    days = clean.select(F.col(date_column).alias("date")).where(F.col("date").isNotNull()).distinct()
+    """One row per distinct non-null invoice date, with all calendar attributes.
+
+    Undated rows form one group that is dropped after grouping (a condition on an aggregate), so
+    the date rule is never copied into a filter below the cleaning step.
+    """
+    days = (clean.groupBy(F.col(date_column).alias("date")).agg(F.count(F.col(date_column)).alias("_dated"))
+            .where(F.col("_dated") > 0))
     return days.select(*[v.alias(k) for k, v in calendar_columns(F.col("date")).items()])
 
 
+def monthly_totals(clean: DataFrame, date_column: str = "issue_date") -> DataFrame:
+    """(year, month, total) of the dated clean rows, oldest month first; undated rows left out."""
+    d = F.col(date_column)
+    return (clean.groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
+            .agg(F.sum("total").cast("decimal(28,2)").alias("total"), F.count(d).alias("_dated"))
+            .where(F.col("_dated") > 0).drop("_dated")
+            .orderBy("year", "month"))
+
+
 def calendar_range(spark, start: str, end: str) -> DataFrame:
     """Every day from ``start`` to ``end`` inclusive with all calendar attributes; none if reversed."""
     days = spark.range(1).select(
