@@ -1,10 +1,10 @@
 """Load jobs: the batch ETL run, incremental and restartable loads, batch replay, reconciliation.
 
-Each load computes everything it will write before writing anything: the clean rows are
-numbered in invoice order once (a checkpointed layout in the shared checkpoint folder), new
-dimension rows and the facts are derived from that and checkpointed, and only then are the
-dimensions appended, followed by the facts. A retried task or lost executor therefore cannot
-change keys between the tables, and a load never reads a table it is writing.
+Each load fixes what it will write before writing anything: the clean rows are numbered in
+invoice order once (a layout staged in the shared checkpoint folder), new product keys are
+numbered from that staged layout, and the fact rows are staged before the first append; only
+then are the dimensions appended, followed by the facts. A retried task or lost executor
+therefore cannot change keys between the tables.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from salesmart.sources.export import write_clean_csv
 
 @dataclass
 class LoadResult:
-    """What a load appended: customers, products, dates and facts (all materialised)."""
+    """What a load appends: customers, products, dates and facts (the facts materialised)."""
     customers: DataFrame
     products: DataFrame
     dates: DataFrame
@@ -80,8 +80,10 @@ def plan_load(positioned: DataFrame, warehouse: Warehouse, skip_existing: bool =
                      (F.year("issue_date") * 10000 + F.month("issue_date") * 100
                       + F.dayofmonth("issue_date")).cast("int").alias("date_id"),
                      "qty", "total", "status", *carry))
-    return LoadResult(stage(customers, "load_customers"), stage(products, "load_products"),
-                      stage(dates, "load_dates"), stage(facts, "load_facts"))
+    # Customers and dates derive from the staged clean rows and products from their staged
+    # numbering, so they are stable; the facts must be fixed before any product is appended,
+    # because their keys are looked up against the stored products.
+    return LoadResult(customers, products, dates, stage(facts, "load_facts"))
 
 
 def apply_load(result: LoadResult, warehouse: Warehouse) -> None:
