@@ -27,7 +27,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _export(spark, data_dir):
-    return _t(spark, data_dir, "invoice_export")
+    return export_io.read_export(spark, data_dir)
 
 
 def _stored(spark, data_dir) -> dict[str, DataFrame]:

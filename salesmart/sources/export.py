@@ -22,6 +22,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Spread rows over the cluster when the source yields fewer splits than it has cores.
+
+    A Parquet file with one row group, or a compressed CSV, is read by a single task; the column
+    rules are per-row CPU work, so such inputs are hash-partitioned on ``columns`` first. Large
+    sources, already split into many tasks, are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *columns)
+
+
+def read_export(spark: SparkSession, folder: str, name: str = "invoice_export") -> DataFrame:
+    """Raw export lines stored as Parquet, spread over the cluster by source position."""
+    return spread(read_table(spark, folder, name), "export_file", "line_no")
+
+
 def csv_scan(spark: SparkSession, path: str, columns=BUSINESS_COLUMNS) -> DataFrame:
     """Read headed CSV exports as text: the expected columns by header name, plus src_file and src_row.
 
