@@ -125,7 +125,14 @@ def fact_rows(positioned: DataFrame, products: DataFrame, first_sale_id: int | C
     return joined.select(
         (start - 1 + F.col("position")).cast("bigint").alias("sale_id"),
         "invoice_id", "customer_id", F.col("product_id").cast("bigint").alias("product_id"),
-        date_key("issue_date").alias("date_id"), "qty", "total", "status")
+        date_key("issue_date").alias("date_id"), *fact_measures())
+
+
+def fact_measures() -> list[Column]:
+    """The fact measures with their fallbacks: quantity 0, total 0, status 'pending'."""
+    return [F.coalesce(F.col("qty"), F.lit(0)).alias("qty"),
+            F.coalesce(F.col("total"), F.lit(0).cast("decimal(18,2)")).alias("total"),
+            F.coalesce(F.col("status"), F.lit("pending")).alias("status")]
 
 
 def fact_sales(clean: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import date_key
 from salesmart.operators.cleaning import clean_sales, invoice_order
 from salesmart.operators.metrics import sales_by_month
 from salesmart.operators.ordering import number_rows
@@ -22,6 +23,7 @@ from salesmart.operators.star import (
     FACT_COLUMNS,
     dim_customer,
     dim_date,
+    fact_measures,
     first_seen_products,
     insert_if_absent,
     lookup_product_key,
@@ -77,9 +79,7 @@ def plan_load(positioned: DataFrame, warehouse: Warehouse, skip_existing: bool =
              .join(keys.select(F.col("item_description").alias("_product"), "product_id"), "_product", "left")
              .select((F.lit(first_sale) - 1 + F.col("position")).cast("bigint").alias("sale_id"),
                      "invoice_id", "customer_id", "product_id",
-                     (F.year("issue_date") * 10000 + F.month("issue_date") * 100
-                      + F.dayofmonth("issue_date")).cast("int").alias("date_id"),
-                     "qty", "total", "status", *carry))
+                     date_key("issue_date").alias("date_id"), *fact_measures(), *carry))
     # Customers and dates derive from the staged clean rows and products from their staged
     # numbering, so they are stable; the facts must be fixed before any product is appended,
     # because their keys are looked up against the stored products.
@@ -172,8 +172,7 @@ def load_reconciliation(spark: SparkSession, export: DataFrame) -> DataFrame:
     facts = (positioned.withColumn("_product", product_text())
              .join(products.select(F.col("item_description").alias("_product"), "product_id"), "_product", "left")
              .select(F.col("position").alias("sale_id"), "invoice_id", "customer_id", "product_id",
-                     (F.year("issue_date") * 10000 + F.month("issue_date") * 100
-                      + F.dayofmonth("issue_date")).cast("int").alias("date_id"), "qty", "total", "status"))
+                     date_key("issue_date").alias("date_id"), *fact_measures()))
     tables = {"wh_dim_customer": customers, "wh_dim_product": products, "wh_dim_date": dates,
               "wh_fact_sales": facts}
 
