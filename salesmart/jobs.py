@@ -159,6 +159,10 @@ def export_lateness(spark, data_dir):
     return quality.export_lateness(_clean(spark, data_dir))
 
 
+def export_lateness_by_point_of_sale(spark, data_dir):
+    return quality.export_lateness(_clean(spark, data_dir), by_point_of_sale=True)
+
+
 # ---- star schema from the export ------------------------------------------------------------
 
 def dim_customer(spark, data_dir):

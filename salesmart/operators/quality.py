@@ -118,26 +118,36 @@ def customer_name_conflicts(clean: DataFrame) -> DataFrame:
             .where(F.col("names") >= 2))
 
 
-def export_lateness(clean: DataFrame, late_after_days: int = 30) -> DataFrame:
-    """How late invoices reach the export, per invoice month.
+def point_of_sale(export_file: str | Column = "export_file") -> Column:
+    """The point of sale an export file came from: its folder, such as 'pv0001'."""
+    c = F.col(export_file) if isinstance(export_file, str) else export_file
+    return F.when(c.contains("/"), F.substring_index(c, "/", 1))
+
+
+def export_lateness(clean: DataFrame, late_after_days: int = 30, by_point_of_sale: bool = False) -> DataFrame:
+    """How late invoices reach the export, per invoice month (and point of sale when asked).
 
     For every dated clean row the lag is the number of days from its invoice date to the UTC day
     its export file was written. Per (year, month) of the invoice date: invoices, late_invoices
     (lag of ``late_after_days`` or more), max_lag_days and avg_lag_days (rounded to 2 decimals).
-    Late lines are the ones a monthly report closed too early would miss.
+    Late lines are the ones a monthly report closed too early would miss; split by point of sale
+    it shows which stores export late.
     """
     zone = clean.sparkSession.conf.get("spark.sql.session.timeZone")
     exported_day = F.to_date(F.to_utc_timestamp(F.col("exported_at"), zone))
     lag = F.datediff(exported_day, F.col("issue_date"))
     # Rows without a lag (no date) are counted out by the aggregates, not filtered before them.
-    rows = clean.select(F.year("issue_date").alias("year"), F.month("issue_date").alias("month"), lag.alias("lag"))
-    return (rows.groupBy("year", "month")
+    keys = [point_of_sale().alias("point_of_sale")] if by_point_of_sale else []
+    rows = clean.select(*keys, F.year("issue_date").alias("year"), F.month("issue_date").alias("month"),
+                        lag.alias("lag"))
+    group = ["point_of_sale", "year", "month"] if by_point_of_sale else ["year", "month"]
+    return (rows.groupBy(*group)
             .agg(F.count("lag").alias("invoices"),
                  F.count_if(F.col("lag") >= late_after_days).alias("late_invoices"),
                  F.max("lag").alias("max_lag_days"),
                  F.round(F.avg("lag"), 2).cast("decimal(12,2)").alias("avg_lag_days"))
             .where(F.col("invoices") > 0)
-            .orderBy("year", "month"))
+            .orderBy(*group))
 
 
 # Warehouse columns that must hold unique values, per stored table.

@@ -136,3 +136,16 @@ def dt_index(dates):
     import pandas as pd
 
     return pd.to_datetime(dates)
+
+
+def test_lateness_by_point_of_sale_adds_up(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from salesmart.operators.cleaning import clean_sales
+
+    clean = clean_sales(spark.read.parquet(f"{sf01}/invoice_export.parquet"))
+    per_month = {(r["year"], r["month"]): (r["invoices"], r["late_invoices"], r["max_lag_days"])
+                 for r in quality.export_lateness(clean).collect()}
+    split = (quality.export_lateness(clean, by_point_of_sale=True)
+             .groupBy("year", "month").agg(F.sum("invoices"), F.sum("late_invoices"), F.max("max_lag_days")))
+    assert {(r[0], r[1]): (r[2], r[3], r[4]) for r in split.collect()} == per_month
