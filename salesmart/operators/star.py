@@ -14,6 +14,7 @@ from salesmart.functions.dates import CALENDAR_COLUMNS, calendar_columns, date_k
 from salesmart.functions.text import UNKNOWN
 from salesmart.operators.cleaning import invoice_order
 from salesmart.operators.ordering import number_rows
+from salesmart.session import stage
 
 FACT_COLUMNS = ("sale_id", "invoice_id", "customer_id", "product_id", "date_id", "qty", "total", "status")
 
@@ -25,8 +26,12 @@ def product_text(c: str | Column = "item_description") -> Column:
 
 
 def with_invoice_position(clean: DataFrame, name: str = "position") -> DataFrame:
-    """Clean rows with their 1-based place in invoice order (id by code points, null ids last, then source)."""
-    return number_rows(clean, invoice_order(), name=name)
+    """Clean rows with their 1-based place in invoice order (id by code points, null ids last, then source).
+
+    The clean rows are written once first, so the range sampling and the ordered write both read
+    files instead of evaluating the cleaning rules twice.
+    """
+    return number_rows(stage(clean, "clean"), invoice_order(), name=name)
 
 
 def dim_customer(positioned: DataFrame) -> DataFrame:

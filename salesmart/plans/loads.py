@@ -151,7 +151,7 @@ def load_batches_in_order(export: DataFrame, warehouse: Warehouse,
     batched = export.withColumn("batch_day", day)
     clean = clean_sales(batched, group_by=("batch_day",))
     order = [F.col("batch_day").asc()] + invoice_order()
-    positioned = number_rows(clean, order, "position")
+    positioned = number_rows(stage(clean, "clean_batches"), order, "position")
     warehouse.create()
     result = plan_load(positioned, warehouse, carry=("batch_day",))
     apply_load(result, warehouse)
