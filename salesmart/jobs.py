@@ -302,6 +302,10 @@ def restrict_delete(spark, data_dir):
     return report
 
 
+def customer_merge_chains(spark, data_dir):
+    return maintenance.resolve_rekey_chains(_t(spark, data_dir, "customer_merge"))
+
+
 def cascade_rekey(spark, data_dir):
     s = _stored(spark, data_dir)
     report, customers, facts = maintenance.cascade_rekey(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import normalize_customer_id, strip
+from salesmart.session import stage
 
 # Dimension names a purge request may target, with their key column.
 PURGE_TARGETS = {"dim_customer": "customer_id", "dim_product": "product_id"}
@@ -116,3 +117,42 @@ def cascade_rekey(merges: DataFrame, customers: DataFrame,
                 .select(*cols))
 
     return report, rekey(customers), rekey(facts)
+
+
+def resolve_rekey_chains(merges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Follow chains of re-key requests to their final id (A to B and B to C give A to C).
+
+    Only unambiguous requests take part: both ids present after normalisation, different, and
+    the old id asked to move to a single new id. Pointer jumping doubles the followed length on
+    every round, so a chain of n requests resolves in about log2(n) rounds of joins over the
+    request table (never over facts). Returns one row per old id: old_customer_id,
+    final_customer_id, hops (requests followed) and cyclic (the chain returns to an id it passed;
+    final_customer_id is then null).
+    """
+    pairs = (merges.select(normalize_customer_id("old_customer_id").alias("old"),
+                           normalize_customer_id("new_customer_id").alias("new"))
+             .where(F.col("old").isNotNull() & F.col("new").isNotNull() & (F.col("old") != F.col("new")))
+             .distinct())
+    single = pairs.groupBy("old").agg(F.count_distinct("new").alias("_targets"), F.min("new").alias("new")) \
+        .where(F.col("_targets") == 1).select("old", "new")
+    total = single.count()
+    # (start, current, hops): current is where start has got to after hops requests. A chain
+    # without a cycle has at most ``total`` hops, so hops are capped at total + 1.
+    step = single.select(F.col("old").alias("start"), F.col("new").alias("current"),
+                         F.lit(1).cast("bigint").alias("hops"))
+    edges = single.select(F.col("old").alias("current"))
+    for _ in range(max_rounds):
+        ahead = step.select(F.col("start").alias("current"), F.col("current").alias("_to"),
+                            F.col("hops").alias("_h"))
+        step = stage(step.join(ahead, "current", "left")
+                     .select("start", F.coalesce("_to", "current").alias("current"),
+                             F.least(F.col("hops") + F.coalesce("_h", F.lit(0)), F.lit(total + 1)).alias("hops")),
+                     "rekey_chains")
+        still_open = step.where(F.col("hops") <= total).join(edges, "current", "left_semi").limit(1).count()
+        if still_open == 0:
+            break
+    return step.select(
+        F.col("start").alias("old_customer_id"),
+        F.when(F.col("hops") <= total, F.col("current")).alias("final_customer_id"),
+        F.least(F.col("hops"), F.lit(total)).cast("bigint").alias("hops"),
+        (F.col("hops") > total).alias("cyclic"))

@@ -65,3 +65,35 @@ def test_cascade_rekey(spark):
     }
     assert sorted(rows_of(new_c)) == [("C10", "a"), ("C2", "b"), ("C3", "c"), ("C4", "d")]
     assert sorted(rows_of(new_f, "sale_id", "customer_id")) == [(1, "C10"), (2, "C10"), (3, "C2"), (4, "C9")]
+
+
+def brute_force_chains(pairs):
+    moves = {}
+    for old, new in pairs:
+        moves.setdefault(old, set()).add(new)
+    single = {o: next(iter(n)) for o, n in moves.items() if len(n) == 1}
+    out = {}
+    for start in single:
+        seen, cur, hops = {start}, single[start], 1
+        while cur in single and cur not in seen:
+            seen.add(cur)
+            cur, hops = single[cur], hops + 1
+        cyclic = cur in single
+        out[start] = (None if cyclic else cur, min(hops, len(single)) if cyclic else hops, cyclic)
+    return out
+
+
+def test_rekey_chains_against_brute_force(spark):
+    from salesmart.operators.maintenance import resolve_rekey_chains
+
+    pairs = [("C1", "C2"), ("C2", "C3"), ("C3", "C4"), ("C5", "C6"), ("C6", "C5"), ("C7", "C5"),
+             ("C8", "C9"), ("C8", "C10"), ("C11", "C8"), ("C12", "C12")]
+    merges = spark.createDataFrame([(i, o, n, NOW) for i, (o, n) in enumerate(pairs)],
+                                   "merge_id bigint, old_customer_id string, new_customer_id string, "
+                                   "requested_at timestamp")
+    got = {r[0]: (r[1], r[2], r[3]) for r in rows_of(resolve_rekey_chains(merges))}
+    expected = brute_force_chains([(o, n) for o, n in pairs if o != n])
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in expected.items()}
+    assert {k: v[2] for k, v in got.items()} == {k: v[2] for k, v in expected.items()}
+    assert got["C1"] == ("C4", 3, False) and got["C2"] == ("C4", 2, False) and got["C11"] == ("C8", 1, False)
+    assert got["C5"][2] and got["C7"][2]
