@@ -15,8 +15,8 @@ MONEY_TYPE = "decimal(18,4)"
 TOTAL_TYPE = "decimal(18,2)"
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_NUMBER = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_NUMBER = r"^[+-]?[0-9]+\z"
 
 # Texts removed from money values before reading the number, and the leftovers that mean null.
 MONEY_NOISE = ("$", "USD", "usd", ",", " ")
@@ -55,8 +55,11 @@ def coerce_quantity(c: str | Column) -> Column:
 
 def impute_total(qty: str | Column, unit_price: str | Column, total: str | Column,
                  dtype: str = TOTAL_TYPE) -> Column:
-    """The stated total unless it is null or zero, then qty x unit price (null price as 0)."""
+    """The stated total unless it is null or zero, then qty x unit price (null price as 0).
+
+    A product too large for ``dtype`` can't be a line's real total and counts as 0, so the result is never null.
+    """
     q, p, t = col_of(qty), col_of(unit_price), col_of(total)
     product = q.cast("decimal(10,0)") * F.coalesce(p, F.lit(0).cast(MONEY_TYPE))
     chosen = F.when(t.isNull() | (t == 0), product).otherwise(t)
-    return F.round(chosen, 2).try_cast(dtype)
+    return F.coalesce(F.round(chosen, 2).try_cast(dtype), F.lit(0).cast(dtype))

@@ -119,7 +119,7 @@ def cascade_rekey(merges: DataFrame, customers: DataFrame,
     return report, rekey(customers), rekey(facts)
 
 
-def resolve_rekey_chains(merges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_rekey_chains(merges: DataFrame) -> DataFrame:
     """Follow chains of re-key requests to their final id (A to B and B to C give A to C).
 
     Only unambiguous requests take part: both ids present after normalisation, different, and
@@ -141,7 +141,7 @@ def resolve_rekey_chains(merges: DataFrame, max_rounds: int = 64) -> DataFrame:
     step = single.select(F.col("old").alias("start"), F.col("new").alias("current"),
                          F.lit(1).cast("bigint").alias("hops"))
     edges = single.select(F.col("old").alias("current"))
-    for _ in range(max_rounds):
+    while True:
         ahead = step.select(F.col("start").alias("current"), F.col("current").alias("_to"),
                             F.col("hops").alias("_h"))
         step = stage(step.join(ahead, "current", "left")

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from salesmart.functions.dates import normalize_date
 from salesmart.functions.numbers import INTEGER_NUMBER, is_decimal_text, parse_money
@@ -31,8 +31,9 @@ def _mapped(df: DataFrame) -> DataFrame:
 
 def _long_form(df: DataFrame) -> DataFrame:
     """(column_name, value) pairs for every cell, values as text."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                      for c in df.columns])
+    # A timestamp's local text may be the same for two instants; its microseconds aren't.
+    text = lambda f: (F.unix_micros(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)).cast("string")
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in df.schema])
     return df.select(F.explode(pairs).alias("_p")).select("_p.column_name", "_p.value")
 
 
@@ -45,7 +46,7 @@ def profile_table(raw: DataFrame) -> DataFrame:
         v = F.col(c)
         aggs += [F.count(v).alias(f"{c}__n"),
                  F.count_if(v.rlike(INTEGER_NUMBER) & v.try_cast("bigint").isNotNull()).alias(f"{c}__int"),
-                 F.count_if(is_decimal_text(v)).alias(f"{c}__dec")]
+                 F.count_if(is_decimal_text(strip(v))).alias(f"{c}__dec")]
     stats = df.agg(*aggs)
     rows = []
     for i, field in enumerate(df.schema.fields, start=1):

@@ -5,10 +5,12 @@ Everything that needs "first in invoice order" works from one global position pe
 aggregation: a customer on a third of all lines is merged inside each task before any shuffle.
 """
 
-from __future__ import annotations
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from salesmart.functions.dates import CALENDAR_COLUMNS, calendar_columns, date_key
 from salesmart.functions.text import UNKNOWN
@@ -89,16 +91,25 @@ def calendar_attributes(stored: DataFrame) -> DataFrame:
     return stored.select(F.col("date_id"), *[derived[c].alias(c) for c in CALENDAR_COLUMNS if c != "date_id"])
 
 
+@F.pandas_udf(StringType())
+def _without_case_and_accents(texts: pd.Series) -> pd.Series:
+    """Canonical decomposition without combining marks, fully case-folded; blanks and other signs stay."""
+    def plain(text: str) -> str:
+        folded = unicodedata.normalize("NFD", unicodedata.normalize("NFD", text).casefold())
+        return "".join(c for c in folded if not unicodedata.combining(c))
+
+    return texts.map(plain, na_action="ignore")
+
+
 def lookup_product_key(descriptions: DataFrame, stored_products: DataFrame, column: str = "item_description",
                        case_and_accent_insensitive: bool = False) -> DataFrame:
     """Attach ``product_id``: the smallest stored key whose description matches, null when none does.
 
     Stored descriptions are first reduced to one key each, so repeated descriptions can never
-    multiply rows. The optional insensitive match compares under a case- and accent-insensitive
-    collation.
+    multiply rows. The optional insensitive match compares case-folded texts without combining marks.
     """
     def match_key(c: str) -> Column:
-        return F.collate(F.col(c), "UNICODE_CI_AI") if case_and_accent_insensitive else F.col(c)
+        return _without_case_and_accents(F.col(c)) if case_and_accent_insensitive else F.col(c)
 
     keys = (stored_products.where(F.col("item_description").isNotNull())
             .groupBy(match_key("item_description").alias("_match"))

@@ -28,27 +28,34 @@ STAR_DDL = {
                   "created_at TIMESTAMP DEFAULT current_timestamp()",
 }
 
+# Sums of the facts for each value of a key. The views join these to a dimension, not the facts themselves.
+_SUMS = ("(SELECT {key}, count(*) AS facts, sum(qty) AS units, sum(total) AS amount, count(total) AS priced "
+         "FROM {{db}}.fact_sales GROUP BY {key})")
+_MEAN = "CAST(round({amount} / nullif({priced}, 0), 6) AS DECIMAL(22,6))"
+
+
+def _ranking(dimension: str, key: str, text: str, count_name: str, mean_name: str | None = None) -> str:
+    """A view of all members of a dimension that have facts, by revenue."""
+    mean = f", {_MEAN.format(amount='amount', priced='priced')} AS {mean_name}" if mean_name else ""
+    return (f"SELECT {key}, {text}, facts AS {count_name}, units, amount AS revenue{mean} "
+            f"FROM {_SUMS.format(key=key)} JOIN {{db}}.{dimension} USING ({key}) ORDER BY revenue DESC NULLS LAST, {key}")
+
+
 # The four reporting views, in Spark SQL over the star tables of database {db}.
 VIEW_SQL = {
-    "vw_sales_by_month": """
-        SELECT d.year, d.month, MIN(f.date_id) AS date_id, COUNT(*) AS transactions, SUM(f.qty) AS units,
-               SUM(f.total) AS revenue, CAST(ROUND(AVG(f.total), 6) AS DECIMAL(22,6)) AS avg_ticket
-        FROM {db}.fact_sales f JOIN {db}.dim_date d ON f.date_id = d.date_id
-        GROUP BY d.year, d.month ORDER BY d.year DESC, d.month DESC""",
-    "vw_top_customers": """
-        SELECT c.customer_id, c.customer_name, COUNT(f.sale_id) AS purchases, SUM(f.qty) AS units,
-               SUM(f.total) AS revenue, CAST(ROUND(AVG(f.total), 6) AS DECIMAL(22,6)) AS avg_purchase
-        FROM {db}.fact_sales f JOIN {db}.dim_customer c ON f.customer_id = c.customer_id
-        GROUP BY c.customer_id, c.customer_name ORDER BY revenue DESC NULLS LAST, c.customer_id""",
-    "vw_pending_payments": """
-        SELECT COUNT(DISTINCT customer_id) AS debtors, COUNT(sale_id) AS pending_invoices,
-               SUM(total) AS pending_total, CAST(ROUND(AVG(total), 6) AS DECIMAL(22,6)) AS avg_pending
-        FROM {db}.fact_sales WHERE lower(status) IN ('pending', 'pendiente')""",
-    "vw_top_products": """
-        SELECT p.product_id, p.item_description, COUNT(f.sale_id) AS sales, SUM(f.qty) AS units,
-               SUM(f.total) AS revenue
-        FROM {db}.fact_sales f JOIN {db}.dim_product p ON f.product_id = p.product_id
-        GROUP BY p.product_id, p.item_description ORDER BY revenue DESC NULLS LAST, p.product_id""",
+    "vw_sales_by_month": (
+        "SELECT year, month, min(date_id) AS date_id, sum(facts) AS transactions, sum(units) AS units, "
+        "CAST(sum(amount) AS DECIMAL(28,2)) AS revenue, "
+        + _MEAN.format(amount="CAST(sum(amount) AS DECIMAL(28,2))", priced="sum(priced)") + " AS avg_ticket "
+        "FROM " + _SUMS.format(key="date_id") + " JOIN {db}.dim_date USING (date_id) "
+        "GROUP BY year, month ORDER BY year DESC, month DESC"),
+    "vw_top_customers": _ranking("dim_customer", "customer_id", "customer_name", "purchases", "avg_purchase"),
+    "vw_pending_payments": (
+        "SELECT count(customer_id) AS debtors, coalesce(sum(facts), 0) AS pending_invoices, "
+        "CAST(sum(amount) AS DECIMAL(28,2)) AS pending_total, "
+        + _MEAN.format(amount="CAST(sum(amount) AS DECIMAL(28,2))", priced="sum(priced)") + " AS avg_pending "
+        "FROM " + _SUMS.format(key="customer_id").replace(" GROUP BY", " WHERE lower(status) IN ('pending', 'pendiente') GROUP BY")),
+    "vw_top_products": _ranking("dim_product", "product_id", "item_description", "sales"),
 }
 
 # The calendar range the warehouse script fills.

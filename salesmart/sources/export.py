@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.operators.cleaning import BUSINESS_COLUMNS, CLEAN_COLUMNS
 
@@ -22,42 +23,32 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Spread rows over the cluster when the source yields fewer splits than it has cores.
-
-    A Parquet file with one row group, or a compressed CSV, is read by a single task; the column
-    rules are per-row CPU work, so such inputs are hash-partitioned on ``columns`` first. Large
-    sources, already split into many tasks, are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *columns)
-
-
 def read_export(spark: SparkSession, folder: str, name: str = "invoice_export") -> DataFrame:
-    """Raw export lines stored as Parquet, spread over the cluster by source position."""
-    return spread(read_table(spark, folder, name), "export_file", "line_no")
+    """Raw export lines stored as Parquet."""
+    return read_table(spark, folder, name)
 
 
-def csv_scan(spark: SparkSession, path: str, columns=BUSINESS_COLUMNS) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, columns=BUSINESS_COLUMNS, width: int = 64) -> DataFrame:
     """Read headed CSV exports as text: the expected columns by header name, plus src_file and src_row.
 
-    Quoted values may hold commas, doubled quotes and newlines, so files are read whole
-    (``multiLine``); files are spread over tasks. ``src_row`` numbers the rows of each file from 1,
-    the header excluded. A missing path is an error.
+    Each file's own header says where its columns stand, so files may differ in order and in extra
+    columns; an expected column that a file lacks is null there. Columns are looked for among the first
+    ``width`` of a file. Quoted values may hold commas, doubled quotes and newlines, so a file is read whole
+    by one task (``multiLine``). ``src_row`` numbers the rows of each file from 1, the header excluded. A
+    missing path is an error.
     """
-    df = spark.read.options(**CSV_OPTIONS).csv(path)
-    present = set(df.columns)
-    text = {c: (F.when(F.col(c) != "", F.col(c)) if c in present else F.lit(None).cast("string")) for c in columns}
-    rows = df.select(*[v.alias(k) for k, v in text.items()],
-                     F.col("_metadata.file_path").alias("src_file"),
-                     F.monotonically_increasing_id().alias("_mid"))
-    # A file is read whole by one task, so its rows carry consecutive ids.
-    firsts = rows.groupBy("src_file").agg(F.min("_mid").alias("_first"))
-    return (rows.join(firsts, "src_file")
-            .withColumn("src_row", (F.col("_mid") - F.col("_first") + 1).cast("bigint"))
-            .select(*columns, "src_file", "src_row"))
+    cells = [f"_{k}" for k in range(width)]
+    schema = StructType([StructField(c, StringType()) for c in cells])
+    rows = spark.read.schema(schema).options(**{**CSV_OPTIONS, "header": "false"}).csv(path).select(
+        F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("src_file"), F.monotonically_increasing_id().alias("_mid"))
+    # A file is read whole by one task, so its rows carry consecutive ids and the header has the first.
+    headers = rows.groupBy("src_file").agg(F.min(F.struct("_mid", F.col("cells").alias("names"))).alias("header"))
+    place = lambda c: F.array_position(F.transform("header.names", lambda n: F.coalesce(n, F.lit(""))), F.lit(c)).cast("int")
+    headers = headers.select("src_file", F.col("header._mid").alias("_first"), F.struct(*(place(c).alias(c) for c in columns)).alias("place"))
+    value = lambda c: F.get("cells", F.col(f"place.{c}") - 1)
+    return (rows.join(headers, "src_file").where(F.col("_mid") > F.col("_first"))
+            .select(*(F.when(value(c) != "", value(c)).alias(c) for c in columns), "src_file",
+                    (F.col("_mid") - F.col("_first")).cast("bigint").alias("src_row")))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -1,23 +1,20 @@
-"""Continuous ingestion: clean export files as they arrive and upsert them into the clean table.
-
-A Structured Streaming file source picks up new export files; the stream's checkpoint records
-which files each micro-batch took. Every micro-batch is cleaned with the batch rules and merged
-into the clean invoice table: for each invoice id the latest line in source order wins (a late
-file with an earlier position does not replace a later line), and lines without an id are kept
-unless equal in all cleaned columns. Nothing is dropped for lateness.
-
-Parquet has no MERGE, so the table is hash-bucketed (by invoice id, or by the whole cleaned line
-when there is no id) and kept as versions: micro-batch ``n`` rewrites only the buckets its lines
-fall into, from their newest committed version before ``n``, as version ``n``. Reading the table
-takes, for every bucket, its newest committed version. A micro-batch that runs again after a stop
-rebuilds the same version from the same inputs, so a restart neither loses nor repeats lines.
-Monthly revenue is kept per bucket the same way and summed over buckets when read, so a
-micro-batch costs in proportion to the buckets it touches, not to the whole table.
+"""Continuous ingestion: clean export files as they arrive and keep the clean invoice table current.
+
+A Structured Streaming file source picks up new export files; the stream's checkpoint records which
+files each micro-batch took. Every micro-batch is cleaned with the batch rules and its lines are appended
+as a part of their own, so its cost follows the batch and not the table. Which line of an invoice counts
+is settled when the table is read: the latest in source order, whatever order the files arrived in. Lines
+without an id are kept unless equal in all cleaned columns. Nothing is dropped for lateness.
+
+``compact`` writes the settled table as a new base from time to time, which makes reading cheap again.
+A part counts once its write is complete, and one part for each micro-batch; a micro-batch that
+runs again after a stop therefore neither loses nor repeats lines. Parts that a base has replaced are
+left in place for whoever still reads them; the table's owner may delete them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -39,6 +36,7 @@ from salesmart.operators.cleaning import (
     keep_last_per_key,
     map_null_tokens,
 )
+from salesmart.sources.parts import Parts
 
 EXPORT_SCHEMA = StructType(
     [StructField(c, StringType()) for c in BUSINESS_COLUMNS]
@@ -54,17 +52,7 @@ CLEAN_SCHEMA = StructType([
     StructField("exported_at", TimestampType()), StructField("line_no", LongType())])
 
 MONTHLY_SCHEMA = StructType([StructField("year", IntegerType()), StructField("month", IntegerType()),
-                             StructField("total", DecimalType(38, 2))])
-
-MONTHLY_AMOUNT = "decimal(28,2)"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(buckets: int) -> Column:
-    """The bucket of a clean line: by invoice id, or by all cleaned columns when it has no id."""
-    by_id = F.xxhash64(F.lit("id"), F.col("invoice_id"))
-    by_line = F.xxhash64(F.lit("line"), *[F.col(c) for c in BUSINESS_COLUMNS])
-    return F.pmod(F.when(F.col("invoice_id").isNotNull(), by_id).otherwise(by_line), F.lit(buckets)).cast("int")
+                             StructField("total", DecimalType(28, 2))])
 
 
 def merge_clean(rows: DataFrame, order=SOURCE_ORDER) -> DataFrame:
@@ -74,115 +62,74 @@ def merge_clean(rows: DataFrame, order=SOURCE_ORDER) -> DataFrame:
     return keyed.unionByName(unkeyed).select(*CLEAN_COLUMNS)
 
 
-def monthly_revenue(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """(year, month, total) over the dated rows of a clean table, optionally also per ``by`` columns."""
+def monthly_revenue(clean: DataFrame) -> DataFrame:
+    """(year, month, total) over the dated rows of a clean table."""
     return (clean.where(F.col("issue_date").isNotNull())
-            .groupBy(*by, F.year("issue_date").alias("year"), F.month("issue_date").alias("month"))
-            .agg(F.sum("total").alias("total")))
+            .groupBy(F.year("issue_date").alias("year"), F.month("issue_date").alias("month"))
+            .agg(F.sum("total").cast("decimal(28,2)").alias("total")))
 
 
-class BucketedVersions:
-    """A Parquet table under ``path`` kept as versions that each rewrite some hash buckets.
+class CleanTable:
+    """The clean invoices: the newest base and the lines that arrived after it."""
 
-    ``v=<version>/bucket=<b>/`` holds bucket ``b`` as of that version; a version counts once its
-    write committed. The table is, per bucket, the newest committed version holding it.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        self.parts = Parts(spark, path)
+
+    def read(self) -> DataFrame:
+        return merge_clean(self.parts.load(self._current()[1], CLEAN_SCHEMA))
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        jvm = spark.sparkContext._jvm
-        self._hadoop_path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._root = self._hadoop_path(self.path)
-        self._fs = self._root.getFileSystem(conf)
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
-
-    def _committed(self) -> list[tuple[int, str]]:
-        if not self._fs.exists(self._root):
-            return []
-        out = []
-        for status in self._fs.listStatus(self._root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._hadoop_path(status.getPath(), "_SUCCESS")):
-                out.append((int(name[2:]), status.getPath().toString()))
-        return sorted(out)
-
-    def bucket_paths(self, before: int | None = None, buckets: set[int] | None = None) -> dict[int, str]:
-        """bucket -> folder of its newest committed version (older than ``before`` when given)."""
-        latest: dict[int, str] = {}
-        for version, folder in self._committed():
-            if before is not None and version >= before:
-                continue
-            for status in self._fs.listStatus(self._hadoop_path(folder)):
-                name = status.getPath().getName()
-                if name.startswith("bucket="):
-                    b = int(name[len("bucket="):])
-                    if buckets is None or b in buckets:
-                        latest[b] = status.getPath().toString()
-        return latest
-
-    def read(self, before: int | None = None, buckets: set[int] | None = None) -> DataFrame:
-        paths = list(self.bucket_paths(before, buckets).values())
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write version ``version`` of the buckets present in ``df`` (which carries a ``bucket`` column)."""
-        (df.repartition(F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
-         .parquet(self.version_path(version)))
+    def _current(self) -> tuple[int, list[str]]:
+        """The number of the last micro-batch, and the folders that make up the table."""
+        bases = self.parts.complete("base")
+        upto = max(bases, default=-1)
+        lines = self.parts.complete("lines", after=upto)
+        return max([upto, *lines]), [*([bases[upto]] if bases else []), *lines.values()]
+
+    def append(self, batch_id: int, cleaned: DataFrame) -> None:
+        self.parts.write("lines", batch_id, cleaned.select(*CLEAN_COLUMNS))
+
+    def compact(self) -> None:
+        """Write the table as it is now as a new base; later reads start from it."""
+        last, folders = self._current()
+        if last >= 0:
+            self.parts.write("base", last, merge_clean(self.parts.load(folders, CLEAN_SCHEMA)))
 
 
 def export_stream(spark: SparkSession, landing: str, file_format: str = "parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of raw export lines from files arriving under ``landing``, every business column text."""
+    """A stream of raw export lines from files arriving under ``landing``, every business column text.
+
+    CSV files must have all columns in the order of EXPORT_SCHEMA; one with another header is an error.
+    """
     reader = spark.readStream.schema(EXPORT_SCHEMA).format(file_format)
     if file_format == "csv":
-        reader = reader.options(header="true", quote='"', escape='"', multiLine="true",
+        reader = reader.options(header="true", enforceSchema="false", quote='"', escape='"', multiLine="true",
                                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table: BucketedVersions,
-                 monthly: BucketedVersions | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch of raw lines into the buckets of the clean table it touches."""
-    cleaned = (clean_columns(map_null_tokens(batch.select(*EXPORT_SCHEMA.fieldNames())))
-               .select(*CLEAN_COLUMNS).withColumn("bucket", bucket_of(buckets))).persist()
-    try:
-        # At most ``buckets`` values: the list of folders this micro-batch rewrites.
-        touched = {r[0] for r in cleaned.select("bucket").distinct().collect()}
-        if not touched:
-            return
-        previous = table.read(before=batch_id, buckets=touched)
-        rows = previous.select(*CLEAN_COLUMNS).unionByName(cleaned.drop("bucket"))
-        merged = merge_clean(rows).withColumn("bucket", bucket_of(buckets))
-        table.write(merged, batch_id)
-    finally:
-        cleaned.unpersist()
+def ingest_batch(batch: DataFrame, batch_id: int, table: CleanTable, monthly: Parts | None = None) -> None:
+    """Append one micro-batch of raw lines, then publish monthly revenue as it stands."""
+    table.append(batch_id, clean_columns(map_null_tokens(batch.select(*EXPORT_SCHEMA.fieldNames()))))
     if monthly is not None:
-        fresh = table.read(buckets=touched).withColumn("bucket", bucket_of(buckets))
-        per_bucket = monthly_revenue(fresh, by=("bucket",)).withColumn("total", F.col("total").cast("decimal(38,2)"))
-        monthly.write(per_bucket, batch_id)
+        monthly.write("months", batch_id, monthly_revenue(table.read()))
 
 
-def read_monthly(monthly_table: BucketedVersions) -> DataFrame:
-    """Monthly revenue over all buckets, oldest month first."""
-    return (monthly_table.read().groupBy("year", "month").agg(F.sum("total").cast(MONTHLY_AMOUNT).alias("total"))
-            .orderBy("year", "month"))
+def read_monthly(monthly: Parts) -> DataFrame:
+    """The monthly revenue published last, oldest month first."""
+    published = monthly.complete("months")
+    return monthly.load([published[max(published)]] if published else [], MONTHLY_SCHEMA).orderBy("year", "month")
 
 
 def ingest_exports(spark: SparkSession, landing: str, clean_path: str, checkpoint: str,
                    monthly_path: str | None = None, file_format: str = "parquet",
-                   max_files_per_trigger: int | None = None, available_now: bool = True,
-                   buckets: int = DEFAULT_BUCKETS):
+                   max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the ingestion stream. With ``available_now`` it processes what has arrived and stops.
 
+    With ``monthly_path``, monthly revenue is published after every micro-batch, which reads the columns it
+    needs of the whole table; without it, ``monthly_revenue`` of the table gives the same on demand.
     Returns the streaming query; read the results with ``clean_table(spark, clean_path).read()``
     and ``read_monthly(monthly_table(spark, monthly_path))``.
     """
@@ -190,7 +137,7 @@ def ingest_exports(spark: SparkSession, landing: str, clean_path: str, checkpoin
     monthly = monthly_table(spark, monthly_path) if monthly_path else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, clean, monthly, buckets)
+        ingest_batch(batch, batch_id, clean, monthly)
 
     writer = (export_stream(spark, landing, file_format, max_files_per_trigger).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
@@ -198,9 +145,9 @@ def ingest_exports(spark: SparkSession, landing: str, clean_path: str, checkpoin
     return writer.start()
 
 
-def clean_table(spark: SparkSession, path: str) -> BucketedVersions:
-    return BucketedVersions(spark, path, CLEAN_SCHEMA)
+def clean_table(spark: SparkSession, path: str) -> CleanTable:
+    return CleanTable(spark, path)
 
 
-def monthly_table(spark: SparkSession, path: str) -> BucketedVersions:
-    return BucketedVersions(spark, path, MONTHLY_SCHEMA)
+def monthly_table(spark: SparkSession, path: str) -> Parts:
+    return Parts(spark, path)

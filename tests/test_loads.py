@@ -65,18 +65,80 @@ def test_rerun_only_appends_unrecognisable_rows(spark, small_export):
     assert {t: wh.table(t).count() for t in dims} == dims
 
 
-def test_restart_after_stop_matches_one_run(spark, small_export):
+class StoppingWarehouse(Warehouse):
+    """Appends half of the rows of one table, then fails."""
+
+    stop_at = None
+
+    def append(self, table, rows):
+        if table == self.stop_at:
+            self.stop_at = None
+            super().append(table, rows.where(F.pmod(F.xxhash64(rows.columns[0]), F.lit(2)) == 0))
+            raise RuntimeError("stopped")
+        super().append(table, rows)
+
+
+def contents(wh):
+    return {table: sorted(rows_of(wh.table(table), *cols), key=repr) for table, cols in (
+        ("fact_sales", FACT), ("dim_customer", ["customer_id", "customer_name"]),
+        ("dim_product", ["product_id", "item_description"]), ("dim_date", ["date_id"]))}
+
+
+@pytest.fixture(scope="module")
+def one_run(spark, small_export):
     whole = new_warehouse(spark)
     loads.reload_after_stop(small_export, whole)
-    stopped = new_warehouse(spark)
-    positioned = loads.with_invoice_position(clean_sales(small_export))
-    plan = loads.plan_load(positioned, stopped)
-    stopped.append("dim_customer", plan.customers)  # the run stops after the customers
-    loads.reload_after_stop(small_export, stopped)
-    for table, cols in (("fact_sales", FACT), ("dim_customer", ["customer_id", "customer_name"]),
-                        ("dim_product", ["product_id", "item_description"]), ("dim_date", ["date_id"])):
-        assert sorted(rows_of(whole.table(table), *cols), key=repr) == \
-            sorted(rows_of(stopped.table(table), *cols), key=repr), table
+    return contents(whole)
+
+
+@pytest.mark.parametrize("table", list(loads.TABLE_KEYS))
+def test_a_load_stopped_within_any_append_ends_as_one_run(spark, small_export, one_run, table):
+    plain = new_warehouse(spark)
+    stopped = StoppingWarehouse(spark, plain.location, database=plain.database)
+    stopped.stop_at = table
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.reload_after_stop(small_export, stopped)
+    facts = loads.reload_after_stop(small_export, stopped)
+    assert contents(stopped) == one_run
+    assert facts.count() == len(one_run["fact_sales"])
+
+
+def test_another_export_after_a_stop_is_loaded_as_well(spark, small_export, one_run):
+    plain = new_warehouse(spark)
+    stopped = StoppingWarehouse(spark, plain.location, database=plain.database)
+    stopped.stop_at = "fact_sales"
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.incremental_load(small_export, stopped)
+    one = small_export.where("invoice_id is not null").limit(1)
+    assert loads.incremental_load(one, stopped).count() == 1
+    assert stopped.table("fact_sales").count() == len(one_run["fact_sales"]) + 1
+
+
+def test_csv_files_with_different_headers_become_a_warehouse(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart-csv-")
+    # Invoices made up for the test; the second file has its columns in another order and lacks some.
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write("invoice_id,issue_date,customer_id,customer_name,item_description,qty,unit_price,total,status\n"
+                'A1,2024-01-05,C1,Ana,"Pan, ""largo""",2,$3.50,,paid\nA2,,C2,Luis,,1,4,9,pending\n')
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write("status,customer_name,total,invoice_id,qty\nPagado,ana,12,A1,5\n")
+    wh = new_warehouse(spark)
+    got = loads.csv_to_warehouse(spark, folder, f"{folder}_clean", wh).orderBy("sale_id").collect()
+    assert [(r["invoice_id"], r["customer_name"], r["item_description"], r["issue_date"], r["qty"], float(r["total"]), r["status"]) for r in got] == [
+        ("A1", "ana", "unknown", None, 5, 12.0, "paid"), ("A2", "luis", "unknown", None, 1, 9.0, "pending")]
+    with pytest.raises(Exception):
+        loads.csv_to_warehouse(spark, f"{folder}/missing", f"{folder}_clean", wh)
+
+
+def test_replay_can_be_read_as_of_a_batch(spark, small_export):
+    replayed, sequential = new_warehouse(spark), new_warehouse(spark)
+    loads.load_batches_in_order(small_export, replayed)
+    days = [r[0] for r in small_export.select(F.to_date("exported_at").alias("d")).distinct().orderBy("d").collect()]
+    for day in days[:2]:
+        loads.incremental_load(small_export.where(F.to_date("exported_at") == F.lit(day)), sequential)
+    for table, cols in (("fact_sales", FACT), ("dim_customer", ["customer_id", "customer_name"]), ("dim_product", ["product_id", "item_description"]), ("dim_date", ["date_id"])):
+        as_of = loads.warehouse_as_of(replayed, table, str(days[1]))
+        assert sorted(rows_of(as_of, *cols), key=repr) == sorted(rows_of(sequential.table(table), *cols), key=repr), table
 
 
 def test_batch_replay_equals_sequential_loads(spark, small_export):

@@ -94,15 +94,3 @@ def test_jdbc_publish_dimensions_first(spark):
     assert counts == {"dim_customer": 2, "dim_product": 2, "dim_date": 2, "fact_sales": 2}
     back = spark.read.jdbc(url, "fact_sales").collect()[0]
     assert back["TOTAL"] == Decimal("5.00") if "TOTAL" in back.asDict() else back["total"] == Decimal("5.00")
-
-
-def test_spread_only_splits_narrow_sources(spark):
-    from salesmart.sources.export import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.createDataFrame([(f"f{i % 3}", i) for i in range(100)], "export_file string, line_no bigint") \
-        .coalesce(1)
-    assert spread(narrow, "export_file", "line_no").rdd.getNumPartitions() == cores
-    wide = narrow.repartition(cores * 2)
-    assert spread(wide, "export_file", "line_no") is wide
-    assert sorted(spread(narrow, "export_file", "line_no").collect()) == sorted(narrow.collect())

@@ -2,34 +2,89 @@
 
 import os
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import CLEAN_COLUMNS, clean_sales
-from salesmart.streaming.ingest import clean_table, ingest_exports, monthly_revenue, monthly_table, read_monthly
+from salesmart.streaming.ingest import (
+    EXPORT_SCHEMA,
+    clean_table,
+    ingest_batch,
+    ingest_exports,
+    monthly_revenue,
+    monthly_table,
+    read_monthly,
+)
 
 
 def canon(df):
     return sorted((tuple(str(v) for v in r) for r in df.select(*CLEAN_COLUMNS).collect()))
 
 
-def test_stream_upsert_survives_a_restart(spark, data_root):
+def test_stream_survives_a_restart(spark, data_root):
     raw = spark.read.parquet(os.path.join(data_root, "odd", "invoice_export.parquet"))
     days = [r[0] for r in raw.select(F.to_date("exported_at").alias("d")).distinct().orderBy("d").limit(6).collect()]
     export = raw.where(F.to_date("exported_at").isin(days))
     root = tempfile.mkdtemp(prefix="salesmart-stream-")
-    groups = [days[0:2], days[2:3], days[3:6]]
-    # Arrive out of source order: the newest day first, then the older ones.
-    arrivals = [groups[2], groups[0], groups[1]]
+    # Arrive out of source order: the newest days first, then the older ones.
+    arrivals = [days[3:6], days[0:2], days[2:3]]
     for i, group in enumerate(arrivals[:2]):
         export.where(F.to_date("exported_at").isin(group)).write.parquet(f"{root}/landing/a={i}")
-    kwargs = dict(clean_path=f"{root}/clean", checkpoint=f"{root}/ckpt", monthly_path=f"{root}/monthly",
-                  max_files_per_trigger=1, buckets=8)
+    kwargs = dict(clean_path=f"{root}/clean", checkpoint=f"{root}/ckpt", monthly_path=f"{root}/monthly", max_files_per_trigger=1)
     ingest_exports(spark, f"{root}/landing/a=*", **kwargs).awaitTermination()
     export.where(F.to_date("exported_at").isin(arrivals[2])).write.parquet(f"{root}/landing/a=2")
     ingest_exports(spark, f"{root}/landing/a=*", **kwargs).awaitTermination()  # resumes from the checkpoint
-    table = clean_table(spark, f"{root}/clean").read()
-    assert canon(table) == canon(clean_sales(export))
-    monthly = read_monthly(monthly_table(spark, f"{root}/monthly"))
+    assert canon(clean_table(spark, f"{root}/clean").read()) == canon(clean_sales(export))
     expected = monthly_revenue(clean_sales(export)).orderBy("year", "month")
-    assert [tuple(r) for r in monthly.collect()] == [tuple(r) for r in expected.collect()]
+    assert read_monthly(monthly_table(spark, f"{root}/monthly")).collect() == expected.collect()
+
+
+@pytest.fixture
+def tables(spark):
+    root = tempfile.mkdtemp(prefix="salesmart-stream-")
+    return clean_table(spark, f"{root}/clean"), monthly_table(spark, f"{root}/monthly")
+
+
+def lines(spark, *rows):
+    """Raw export lines made up for the test: (invoice, date, total, file)."""
+    return spark.createDataFrame([(i, d, "C0000009", "ana", "pan", "1", "1", t, "paid", f, datetime(2024, 1, 1), 2) for i, d, t, f in rows], EXPORT_SCHEMA)
+
+
+def months(monthly):
+    return [(r["year"], r["month"], float(r["total"])) for r in read_monthly(monthly).collect()]
+
+
+def test_a_reexport_may_remove_the_only_date(spark, tables):
+    ingest_batch(lines(spark, ("A1", "2024-01-05", "10", "f1")), 0, *tables)
+    assert months(tables[1]) == [(2024, 1, 10.0)]
+    ingest_batch(lines(spark, ("A1", None, "10", "f2")), 1, *tables)
+    assert months(tables[1]) == []
+    assert tables[0].read().count() == 1
+
+
+def test_a_repeated_micro_batch_and_compaction_change_nothing(spark, tables):
+    clean, monthly = tables
+    first = lines(spark, ("A1", "2024-01-05", "10", "f1"), (None, "2024-01-06", "5", "f1"))
+    ingest_batch(first, 0, clean, monthly)
+    ingest_batch(first, 0, clean, monthly)
+    ingest_batch(lines(spark, ("A1", "2024-02-05", "7", "f2"), (None, "2024-01-06", "5", "f2")), 1, clean, monthly)
+    before = canon(clean.read())
+    assert len(before) == 2 and months(monthly) == [(2024, 1, 5.0), (2024, 2, 7.0)]
+    clean.compact()
+    clean.compact()
+    assert canon(clean.read()) == before
+    assert len(clean.parts.complete("base")) == 1
+    ingest_batch(lines(spark, ("A1", "2024-03-05", "3", "f0")), 2, clean, monthly)  # late, but earlier in source order
+    assert canon(clean.read()) == before
+
+
+def test_an_incomplete_part_does_not_count(spark, tables):
+    clean, _ = tables
+    ingest_batch(lines(spark, ("A1", "2024-01-05", "10", "f1")), 0, clean)
+    folder = clean.parts.complete("lines")[0]
+    os.rename(f"{folder}/_SUCCESS", f"{folder}/_stopped")
+    assert clean.read().count() == 0
+    ingest_batch(lines(spark, ("A1", "2024-01-05", "10", "f1")), 0, clean)
+    assert clean.read().count() == 1

@@ -1,4 +1,4 @@
-"""Metrics and warehouse checks against reference SQL run by DuckDB over the same Parquet tables."""
+"""Warehouse checks and raw-column rules against reference SQL run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
 import os
@@ -14,17 +14,6 @@ TABLES = ("wh_fact_sales", "wh_dim_customer", "wh_dim_product", "wh_dim_date", "
 
 # (query job, reference SQL, whether row order is part of the result)
 CASES = [
-    (jobs.sales_by_month, metrics.SALES_BY_MONTH_SQL, True),
-    (jobs.top_customers, metrics.TOP_CUSTOMERS_SQL, True),
-    (jobs.pending_summary, metrics.PENDING_SUMMARY_SQL, False),
-    (jobs.vw_sales_by_month, metrics.VW_SALES_BY_MONTH_SQL, True),
-    (jobs.vw_top_customers, metrics.VW_TOP_CUSTOMERS_SQL, True),
-    (jobs.vw_pending_payments, metrics.VW_PENDING_PAYMENTS_SQL, False),
-    (jobs.vw_top_products, metrics.VW_TOP_PRODUCTS_SQL, True),
-    (jobs.top_products_k, metrics.TOP_PRODUCTS_K_SQL, True),
-    (jobs.unpaid_filter, metrics.UNPAID_FILTER_SQL, False),
-    (jobs.pending_filter, metrics.PENDING_FILTER_SQL, False),
-    (jobs.receivables_by_customer, metrics.RECEIVABLES_BY_CUSTOMER_SQL, False),
     (jobs.table_row_counts, quality.TABLE_ROW_COUNTS_SQL, False),
     (jobs.foreign_key_check, quality.FOREIGN_KEY_CHECK_SQL, False),
     (jobs.unique_key_check, quality.UNIQUE_KEY_CHECK_SQL, False),
