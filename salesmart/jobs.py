@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import cleaning, maintenance, metrics, quality, rules, star
-from salesmart.plans import loads
+from salesmart.operators import cleaning, customers, maintenance, metrics, quality, receivables, repair, rules, star
+from salesmart.plans import loads, revisions
 from salesmart.plans.dashboard import dashboard_metrics
 from salesmart.plans.warehouse import Warehouse, warehouse_setup
 from salesmart.session import run_folder, stage
@@ -262,6 +262,15 @@ def revenue_trend_labels(spark, data_dir):
     return metrics.revenue_trend_labels(_t(spark, data_dir, "wh_fact_sales"), _t(spark, data_dir, "wh_dim_date"))
 
 
+def product_sales_trend(spark, data_dir):
+    return metrics.product_sales_trend(_t(spark, data_dir, "wh_fact_sales"), _t(spark, data_dir, "wh_dim_product"),
+                                       _t(spark, data_dir, "wh_dim_date"))
+
+
+def receivables_history(spark, data_dir):
+    return receivables.receivables_history(_export(spark, data_dir))
+
+
 def dashboard_metrics_json(spark, data_dir):
     return dashboard_metrics(_t(spark, data_dir, "wh_fact_sales"), _t(spark, data_dir, "wh_dim_date"),
                              _t(spark, data_dir, "wh_dim_customer"), run_folder(spark, "dashboard"))
@@ -317,6 +326,24 @@ def cascade_rekey(spark, data_dir):
     return report
 
 
+def link_uncoded_customers(spark, data_dir):
+    """Link customers without a code, and write the clean invoices with their new ids."""
+    clean = stage(_clean(spark, data_dir), "clean")
+    links = stage(customers.link_uncoded_customers(clean), "customer_links")
+    customers.with_linked_customers(clean, links).write.parquet(f"{run_folder(spark, 'linked_customers')}/clean_sales")
+    return links
+
+
+def repair_warehouse(spark, data_dir):
+    """Write repaired copies of the stored tables and return the facts."""
+    s = _stored(spark, data_dir)
+    tables = repair.repair_star(s["wh_fact_sales"], s["wh_dim_customer"], s["wh_dim_product"], s["wh_dim_date"])
+    out = run_folder(spark, "repaired")
+    for name, rows in tables.items():
+        rows.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/fact_sales")
+
+
 # ---- load jobs ------------------------------------------------------------------------------
 
 def load_reconciliation(spark, data_dir):
@@ -351,6 +378,16 @@ def load_batches_in_order(spark, data_dir):
     return loads.load_batches_in_order(_export(spark, data_dir), wh)
 
 
+def merge_export_into_warehouse(spark, data_dir):
+    wh = _stored_warehouse(spark, data_dir, "before_merge")
+    return revisions.merge_export(_export(spark, data_dir), wh, _warehouse(spark, "merged"))
+
+
+def legacy_mode_comparison(spark, data_dir):
+    return revisions.compare_legacy_rules(_export(spark, data_dir), run_folder(spark, "comparison"),
+                                          _warehouse(spark, "legacy_rules"), _warehouse(spark, "corrected_rules"))
+
+
 def warehouse_setup_job(spark, data_dir):
     wh = _warehouse(spark, "setup", {"dim_date": _t(spark, data_dir, "wh_dim_date")})
     return warehouse_setup(wh)
@@ -364,8 +401,8 @@ def export_star_to_jdbc(spark, data_dir, url: str | None = None, properties: dic
     out = run_folder(spark, "jdbc")
     if url is None:
         url = f"jdbc:derby:memory:{out.rsplit('/', 1)[-1].replace('-', '_')};create=true"
-    wh = Warehouse(spark, f"{out}/warehouse", database=out.rsplit("/", 1)[-1].replace("-", "_"))
-    loads.legacy_etl_run(_export(spark, data_dir), f"{out}/clean_csv", wh)
+    wh = _warehouse(spark, "jdbc_star")
+    loads.incremental_load(_export(spark, data_dir), wh)
     tables = {name: wh.table(name).drop("created_at") for name in STAR_TABLES}
     write_jdbc(tables, url, properties)
     return jdbc_row_counts(spark, url, properties=properties)

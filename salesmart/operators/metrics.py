@@ -8,10 +8,11 @@ depends on broadcasting a dimension whose size grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import currency_label, month_label
+from salesmart.operators.ordering import number_rows
 
 AMOUNT = "decimal(28,2)"
 AVERAGE = "decimal(22,6)"
@@ -85,6 +86,28 @@ def vw_top_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()))
 
 
+def product_sales_trend(facts: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each stored product's months: units, revenue, the same month a year before, and its rank in the month.
+
+    Ranks follow revenue descending (null last), ties by product id. They come from one global order, so a
+    month with very many products isn't sorted in one task.
+    """
+    daily = facts.where(F.col("product_id").isNotNull() & F.col("date_id").isNotNull()).groupBy("product_id", "date_id").agg(
+        F.sum("qty").alias("_units"), F.sum("total").alias("_revenue"))
+    monthly = (daily.join(dates.select("date_id", "year", "month"), "date_id").groupBy("product_id", "year", "month")
+               .agg(F.sum("_units").cast("bigint").alias("units"), F.sum("_revenue").cast(AMOUNT).alias("revenue"))
+               .join(products.select("product_id", "item_description"), "product_id"))
+    year_before = Window.partitionBy("product_id", "month").orderBy("year").rangeBetween(-1, -1)
+    monthly = monthly.withColumn("revenue_year_before", F.first("revenue").over(year_before))
+    order = [F.col("year"), F.col("month"), F.col("revenue").desc_nulls_last(), F.col("product_id")]
+    placed = number_rows(monthly, order, "_place")
+    firsts = placed.groupBy("year", "month").agg(F.min("_place").alias("_first"))
+    return placed.join(firsts, ["year", "month"]).select(
+        "product_id", "item_description", "year", "month", "units", "revenue", "revenue_year_before",
+        (F.col("revenue") - F.col("revenue_year_before")).cast(AMOUNT).alias("change"),
+        (F.col("_place") - F.col("_first") + 1).alias("month_rank"))
+
+
 def _check_k(k: int) -> int:
     if k is None or int(k) < 0:
         raise ValueError(f"the number of rows must be zero or more, got {k}")

@@ -92,7 +92,7 @@ def calendar_attributes(stored: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(StringType())
-def _without_case_and_accents(texts: pd.Series) -> pd.Series:
+def without_case_and_accents(texts: pd.Series) -> pd.Series:
     """Canonical decomposition without combining marks, fully case-folded; blanks and other signs stay."""
     def plain(text: str) -> str:
         folded = unicodedata.normalize("NFD", unicodedata.normalize("NFD", text).casefold())
@@ -109,7 +109,7 @@ def lookup_product_key(descriptions: DataFrame, stored_products: DataFrame, colu
     multiply rows. The optional insensitive match compares case-folded texts without combining marks.
     """
     def match_key(c: str) -> Column:
-        return _without_case_and_accents(F.col(c)) if case_and_accent_insensitive else F.col(c)
+        return without_case_and_accents(F.col(c)) if case_and_accent_insensitive else F.col(c)
 
     keys = (stored_products.where(F.col("item_description").isNotNull())
             .groupBy(match_key("item_description").alias("_match"))

@@ -174,15 +174,16 @@ def legacy_etl_run(export: DataFrame, clean_path: str, warehouse: Warehouse, rep
     report_path = report_path or clean_path.rstrip("/") + "_profile"
     profile_table(export).write.mode("overwrite").json(f"{report_path}/profile_table")
     profile_columns(export).write.mode("overwrite").json(f"{report_path}/profile_columns")
-    clean = clean_sales(export, swap_year_first=swap_year_first, collapse_null_keys=collapse_null_keys)
-    positioned = with_invoice_position(clean)
-    write_clean_csv(positioned, clean_path)
-    load_star(export, positioned, warehouse)
+    clean_and_load(export, clean_path, warehouse, swap_year_first, collapse_null_keys)
     return warehouse.row_counts()
 
 
-def load_star(export: DataFrame, positioned: DataFrame, warehouse: Warehouse) -> None:
-    """Load the clean rows of an export, in invoice order already, into a warehouse."""
+def clean_and_load(export: DataFrame, clean_path: str, warehouse: Warehouse, swap_year_first: bool = False,
+                   collapse_null_keys: bool = False) -> None:
+    """Clean an export, write the clean CSV and load the star, under the current or the legacy rules."""
+    clean = clean_sales(export, swap_year_first=swap_year_first, collapse_null_keys=collapse_null_keys)
+    positioned = with_invoice_position(clean)
+    write_clean_csv(positioned, clean_path)
     warehouse.create()
     mark = export_mark(export)
     if finish_stopped_load(warehouse, mark) is None:
