@@ -22,6 +22,8 @@ from salesmart.session import stage
 
 #: Labelled documents that a model is fitted on, at most; chosen by a hash of their ids.
 SAMPLE = 20_000
+#: Text bytes measured at a time. A worker holds some dozen numbers for each of them.
+MEASURED = 1 << 20
 BINS = 64
 DEPTH = 4
 TREES = 80
@@ -159,7 +161,7 @@ def with_statistics(docs: DataFrame, text: str = "text", into: str = "statistics
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, text, 1 << 22):
+            for batch in slices(whole, text, MEASURED):
                 found = statistics(batch.column(text))
                 offsets = np.arange(len(found) + 1, dtype=np.int32) * len(NAMES)
                 array = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel()))
@@ -210,7 +212,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text", 1 << 22):
+            for batch in slices(whole, "text", MEASURED):
                 yield batch.filter(pa.array(model.value.scores(statistics(batch.column("text"))) >= least))
 
     return docs.mapInArrow(run, docs.schema)
