@@ -200,6 +200,9 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
 
 
 def keep_typical(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns. Rows without an id stay."""
+    """The documents that ``judge`` keeps, with all their columns.
+
+    Rows without an id stay. Rows that share an id stay or go together: all go if one is rejected.
+    """
     rejected = judge(docs, doc_id, text, lang, source).where(~F.col("kept")).select(F.col("doc_id").alias(doc_id))
     return docs.join(rejected, doc_id, "left_anti")

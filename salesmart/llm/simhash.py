@@ -234,8 +234,17 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3, doc_id:
 def keep_one_each(docs: DataFrame, words: int = 3, distance: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near duplicates: of each component the one with the smallest id.
 
-    All columns stay. Rows without an id are kept.
+    All columns stay. Rows without an id are kept. Rows that share an id are judged by their own texts,
+    and one of those with the same fingerprint stays.
     """
-    found = near_duplicates(docs, words, distance, doc_id, text)
+    found = stage(near_duplicates(docs, words, distance, doc_id, text), "groups")
     copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(copies, doc_id, "left_anti")
+    repeated = found.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(doc_id)).count().where("count > 1").select(doc_id)
+    if repeated.isEmpty():
+        return docs.join(copies, doc_id, "left_anti")
+    once = docs.join(copies.union(repeated), doc_id, "left_anti")
+    rows = docs.join(repeated, doc_id, "left_semi").select(
+        F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    firsts = found.where("doc_id = component_id").select("doc_id", "fingerprint").distinct()
+    again = fingerprints(rows, words).join(firsts, ["doc_id", "fingerprint"]).dropDuplicates(["doc_id", "fingerprint"])
+    return once.select(*docs.columns).union(again.select("row.*"))

@@ -69,6 +69,16 @@ def test_near_duplicates(spark):
     assert simhash.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    text = " ".join(f"word{k}" for k in range(400))
+    rows = [(2, text), (5, text + " more"), (5, "another text of its own"), (5, "another text of its own"), (6, "a b"), (6, "a b"), (None, text)]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, row string, fingerprint int")
+    kept = simhash.keep_one_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted(
+        [(0, text), (2, text), (5, "another text of its own"), (6, "a b")])
+
+
 @pytest.mark.parametrize("rows,shards", [(0, 3), (2, 5), (1001, 7)])
 def test_shards_are_balanced_and_slots_have_no_gaps(spark, rows, shards):
     table = spark.range(rows).select(F.when(F.col("id") > 0, F.col("id")).alias("key"), F.lit("x").alias("shard"))
