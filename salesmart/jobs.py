@@ -305,7 +305,6 @@ def restrict_delete(spark, data_dir):
     report, customers, products = maintenance.restrict_delete(
         _t(spark, data_dir, "key_purge"), s["wh_dim_customer"], s["wh_dim_product"], s["wh_fact_sales"])
     out = run_folder(spark, "restrict_delete")
-    report = stage(report, "restrict_delete_report")
     customers.write.parquet(f"{out}/dim_customer")
     products.write.parquet(f"{out}/dim_product")
     return report

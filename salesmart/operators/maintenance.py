@@ -63,8 +63,9 @@ def restrict_delete(purges: DataFrame, customers: DataFrame, products: DataFrame
                .when(F.col("fact_rows") > 0, F.lit("blocked"))
                .when(any_blocked, F.lit("kept"))
                .otherwise(F.lit("deleted")))
-    report = judged.withColumn("outcome", outcome).select("dim_name", "key_value", "requests", "fact_rows",
-                                                           "outcome")
+    # Both dimensions are derived from the report, so it is written once.
+    report = stage(judged.withColumn("outcome", outcome).select("dim_name", "key_value", "requests", "fact_rows", "outcome"),
+                   "restrict_delete_report")
     deleted = report.where(F.col("outcome") == "deleted")
     gone_c = deleted.where(F.col("dim_name") == "dim_customer").select(F.col("key_value").alias("customer_id"))
     gone_p = deleted.where(F.col("dim_name") == "dim_product").select(
@@ -101,7 +102,8 @@ def cascade_rekey(merges: DataFrame, customers: DataFrame,
                .when(F.col("_targets") >= 2, F.lit("conflict"))
                .when(F.col("_new_stored").isNotNull() | (F.col("_sources") >= 2), F.lit("collision"))
                .otherwise(F.lit("applied")))
-    judged = judged.withColumn("outcome", outcome)
+    # The applied pairs are joined to the customers and twice to the facts, so they are written once.
+    judged = stage(judged.withColumn("outcome", outcome), "judged_rekeys")
     applied = judged.where(F.col("outcome") == "applied").select(
         F.col("old_customer_id").alias("customer_id"), F.col("new_customer_id").alias("_new_id"))
     moved = _fact_counts(facts, applied, "customer_id").withColumnRenamed("customer_id", "old_customer_id")

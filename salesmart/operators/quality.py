@@ -18,6 +18,7 @@ from salesmart.functions.dates import normalize_date
 from salesmart.functions.numbers import INTEGER_NUMBER, is_decimal_text, parse_money
 from salesmart.functions.text import NULL_TOKENS, null_token, strip
 from salesmart.operators.cleaning import BUSINESS_COLUMNS, SOURCE_ORDER, map_null_tokens
+from salesmart.session import stage
 
 
 def _text_columns(df: DataFrame) -> list[str]:
@@ -213,17 +214,21 @@ def foreign_key_check(facts: DataFrame, customers: DataFrame, products: DataFram
     """Facts whose non-null customer, product or date key matches no dimension row.
 
     Facts are first reduced to their distinct keys (merged inside each task, so a hot customer
-    costs one row per task), the orphan keys are found against the dimension, and only then are
-    the facts matched to that, normally tiny, set of orphans.
+    costs one row per task) and the orphan keys are found against the dimensions. These are written
+    once, so that their size is known when the facts are matched to them: the facts are only shuffled
+    if there are very many orphans.
     """
-    links = (("customer_id", customers), ("product_id", products), ("date_id", dates))
-    parts = []
-    for k, dim in links:
+    def orphans(k: str, dim: DataFrame) -> DataFrame:
         used = facts.where(F.col(k).isNotNull()).select(k).distinct()
-        orphans = used.join(dim.select(k).where(F.col(k).isNotNull()), k, "left_anti")
-        parts.append(facts.join(orphans, k, "left_semi")
-                     .select("sale_id", F.lit(k).alias("fk_column"), F.col(k).cast("string").alias("key_value")))
-    return reduce(DataFrame.unionByName, parts)
+        lost = used.join(dim.select(k).where(F.col(k).isNotNull()), k, "left_anti")
+        return lost.select(F.lit(k).alias("fk_column"), F.col(k).cast("string").alias("key_value"))
+
+    links = {"customer_id": customers, "product_id": products, "date_id": dates}
+    found = stage(reduce(DataFrame.unionByName, [orphans(k, dim) for k, dim in links.items()]), "orphan_keys")
+    return reduce(DataFrame.unionByName, [
+        facts.select("sale_id", F.lit(k).alias("fk_column"), F.col(k).cast("string").alias("key_value"))
+        .join(found.where(F.col("fk_column") == k).select("key_value"), "key_value", "left_semi")
+        .select("sale_id", "fk_column", "key_value") for k in links])
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -21,6 +21,10 @@ from salesmart.session import stage
 FACT_COLUMNS = ("sale_id", "invoice_id", "customer_id", "product_id", "date_id", "qty", "total", "status")
 
 
+# A product on more than one in HEAVY clean rows is heavy, so there are fewer than HEAVY such products.
+HEAVY = 1000
+
+
 def product_text(c: str | Column = "item_description") -> Column:
     """The product a clean row names: its description, or 'unknown' when it has none."""
     c = F.col(c) if isinstance(c, str) else c
@@ -133,12 +137,24 @@ def insert_if_absent(candidates: DataFrame, stored: DataFrame, key: str) -> Data
     return candidates.join(stored.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 
+def with_product_key(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean rows with the ``product_id`` of the product they name; null when ``products`` lacks it.
+
+    Heavy products are matched by broadcast, which their bounded number allows, so rows of a staple
+    product are never gathered in one task. Only the other rows are shuffled by description.
+    """
+    keyed = rows.withColumn("_product", product_text())
+    keys = products.select(F.col("item_description").alias("_product"), "product_id")
+    often = keyed.groupBy("_product").count().where(F.col("count") * HEAVY > rows.count())
+    heavy = F.broadcast(stage(keys.join(often, "_product").drop("count"), "heavy_products"))
+    rest = keyed.join(heavy, "_product", "left_anti").join(keys, "_product", "left")
+    return keyed.join(heavy, "_product").unionByName(rest).drop("_product")
+
+
 def fact_rows(positioned: DataFrame, products: DataFrame, first_sale_id: int | Column = 1) -> DataFrame:
     """One fact per clean row: keys resolved, ``sale_id`` = ``first_sale_id`` - 1 + invoice position."""
     start = F.lit(first_sale_id) if not isinstance(first_sale_id, Column) else first_sale_id
-    keyed = positioned.withColumn("_product", product_text())
-    joined = keyed.join(products.select(F.col("item_description").alias("_product"), "product_id"), "_product", "left")
-    return joined.select(
+    return with_product_key(positioned, products).select(
         (start - 1 + F.col("position")).cast("bigint").alias("sale_id"),
         "invoice_id", "customer_id", F.col("product_id").cast("bigint").alias("product_id"),
         date_key("issue_date").alias("date_id"), *fact_measures())

@@ -27,8 +27,8 @@ from salesmart.operators.star import (
     first_seen_products,
     insert_if_absent,
     lookup_product_key,
-    product_text,
     with_invoice_position,
+    with_product_key,
 )
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import stage
@@ -60,7 +60,7 @@ def plan_load(positioned: DataFrame, warehouse: Warehouse, skip_existing: bool =
     stored_f = warehouse.table("fact_sales")
     customers = insert_if_absent(dim_customer(positioned), warehouse.table("dim_customer"), "customer_id")
     # Products: stored ones resolve to their smallest key, unseen ones are numbered after the largest.
-    known = lookup_product_key(first_seen_products(positioned), stored_p)
+    known = stage(lookup_product_key(first_seen_products(positioned), stored_p), "known_products")
     next_product = _scalar(stored_p, F.max("product_id")) + 1
     unseen = known.where(F.col("product_id").isNull()).drop("product_id")
     products = number_rows(unseen, [F.col("first_position")], "product_id", start=next_product) \
@@ -74,8 +74,7 @@ def plan_load(positioned: DataFrame, warehouse: Warehouse, skip_existing: bool =
         fresh = positioned.join(loaded, "invoice_id", "left_anti").drop("position")
         rows = number_rows(fresh, invoice_order(), "position")
     first_sale = _scalar(stored_f, F.max("sale_id")) + 1
-    facts = (rows.withColumn("_product", product_text())
-             .join(keys.select(F.col("item_description").alias("_product"), "product_id"), "_product", "left")
+    facts = (with_product_key(rows, keys)
              .select((F.lit(first_sale) - 1 + F.col("position")).cast("bigint").alias("sale_id"),
                      "invoice_id", "customer_id", "product_id",
                      date_key("issue_date").alias("date_id"), *fact_measures(), *carry))
