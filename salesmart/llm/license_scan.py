@@ -2,12 +2,14 @@
 
 A paragraph is described by its word pairs that occur in known notices. A sparse multinomial logistic
 regression over these pairs gives each licence family and "unknown" a probability; it is trained on cut
-and shortened forms of the templates and on sentences that only talk about licences, and its sharpness is
-calibrated on forms it hasn't seen. A family counts if a template of it shares enough pairs as well.
+and shortened forms of the templates, on notices of other licences and on sentences that only talk about
+licences, and its sharpness is calibrated on forms it hasn't seen. A family counts if a template of it
+shares enough pairs as well. A paragraph without such a family is a notice of an unknown one if it is
+worded like a grant or a reservation of rights, and no notice otherwise.
 
 Training is a matter of some hundred short texts. The scan is DataFrame expressions only: what a
-paragraph is depends on its known pairs alone, so each different set of pairs is scored once, however
-many documents carry the same notice.
+paragraph is depends on its known pairs and its wording alone, so each different set of these is scored
+once, however many documents carry the same notice.
 """
 
 from __future__ import annotations
@@ -69,9 +71,35 @@ OTHERS = [
     "The general public was admitted free of charge.", "Permission to enter is granted by the office.",
     "The following conditions are met by every candidate.", "Version 2.0 of the plan was published in May.",
     "The Apache helicopter landed near the village.", "He lost his license and sold copies of the key.",
-    "She studied at MIT before the war.", "Creative people share common attributes.", "All rights reserved.",
+    "She studied at MIT before the war.", "Creative people share common attributes.",
     "The company licensed under its own name for years.", "This work is available in the museum shop.",
 ]
+#: Notices of licences outside the families, so that shared phrases don't pass for a family.
+OTHER_NOTICES = [
+    "All rights reserved.", "Copyright (c) 2020 The Authors. All rights reserved.",
+    *(frame.format(name) for name in ("ISC License", "Eclipse Public License, version 2.0", "Boost Software License, Version 1.0", "zlib License")
+      for frame in ("Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.",
+                    "This Source Code Form is subject to the terms of the {}.")),
+    *(f"SPDX-License-Identifier: {name}" for name in ("ISC", "EPL-2.0", "BSL-1.0")),
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+    "documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software",
+    "This is free and unencumbered software released into the public domain.",
+]
+#: How grants and reservations of rights are worded, whatever the licence; a space stands for anything between two words.
+WORDINGS = [
+    "all rights (?:are )?reserved", "todos los derechos reservados", "alle rechte vorbehalten", "tous droits r.serv.s",
+    r"(?:copyright|©|\(c\))[^\w©]*(?:(?:c|©|by)\b[^\w©]*)?(?:19|20)[0-9]{2}\b", r"copyright[^\w©]*(?:\(c\)|©)",
+    r"(?:licensed|released|distributed?|redistributed?|available|published|provided|shared|used?) (?:\w+ ){0,3}?under (?:[\w.]+ ){0,10}?licen[cs]e",
+    r"licensed under (?:the )?(?-i:[A-Z])", r"(?:governed|covered) by (?:[\w.]+ ){0,8}?licen[cs]e",
+    r"(?:under|to) the terms (?:and conditions )?of (?:[\w.]+ ){0,10}?licen[cs]e", "spdx license identifier",
+    r"permission (?:\w+ ){0,25}?hereby granted", "permission is granted (?:free of charge )?to any",
+    "redistributions? (?:and use )?(?:in|of) source", r"(?:released|placed|dedicated?) (?:\w+ ){0,8}?(?:in|into|to) the public domain",
+]
+_WORDED = r"(?i)(?<!\w)(?:" + "|".join(WORDINGS).replace(" ", r"\W+") + ")"
+#: Stands among a paragraph's pairs if it is worded like a notice.
+_NOTICE = 0
 #: Pairs of these words alone say nothing about licences.
 COMMON = frozenset("a an and any are as at be by can for from if in is it its may more not of on or that the this to under was with you your".split())
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
@@ -109,11 +137,11 @@ def _forms(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def train(rounds: int = 1500, rate: float = 0.5, sparsity: float = 2e-4) -> Model:
+def train(rounds: int = 6000, rate: float = 0.5, sparsity: float = 2e-4) -> Model:
     """Fit the classifier to the templates; always gives the same model."""
     families = [*TEMPLATES, UNKNOWN]
     examples = [(form, k) for k, f in enumerate(TEMPLATES) for t in TEMPLATES[f] for form in _forms(t)]
-    examples += [(form, len(TEMPLATES)) for t in OTHERS for form in _forms(t)]
+    examples += [(form, len(TEMPLATES)) for t in (*OTHERS, *OTHER_NOTICES) for form in _forms(t)]
     pairs = sorted({p for text, _ in examples for p in pair_hashes(text)})
     place = {p: i for i, p in enumerate(pairs)}
     x, y = np.zeros((len(examples), len(pairs))), np.eye(len(families))[[k for _, k in examples]]
@@ -144,18 +172,21 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     """A row for each paragraph that holds a licence notice; other columns of the documents are dropped.
 
     Columns: doc_id, paragraph (its number in the text, from 0), family, probability, and similarity, the
-    largest share of a template's word pairs found in the paragraph. A paragraph ends at a blank line or
-    after a line that ends a sentence. Null and empty texts have none. Rows that repeat an id and a
-    paragraph count once.
+    largest share of a template's word pairs found in the paragraph. Notices of no known family, such as
+    "All rights reserved.", have the family "unknown", the probability that no family fits, and no similarity.
+    A paragraph ends at a blank line or after a line that ends a sentence. Null and empty texts have none.
+    Rows that repeat an id and a paragraph count once.
     """
     spark, model = docs.sparkSession, train()
     paragraphs = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, r"\n\s*\n|(?<=[.!?:])[ \t]*\n")).alias("paragraph", "words"))
-    words = paragraphs.select("doc_id", "paragraph", F.split(F.trim(F.regexp_replace(F.lower("words"), _NOT_WORD, " ")), " +").alias("words"))
+    words = paragraphs.select("doc_id", "paragraph", F.col("words").rlike(_WORDED).alias("worded"),
+                              F.split(F.trim(F.regexp_replace(F.lower("words"), _NOT_WORD, " ")), " +").alias("words"))
     templates = [(n, family, pair_hashes(t)) for n, (family, t) in enumerate((f, t) for f, ts in TEMPLATES.items() for t in ts)]
-    known = spark.createDataFrame([(p,) for p in sorted({*model.pairs, *(p for _, _, pairs in templates for p in pairs)})], "pair long")
+    known = spark.createDataFrame([(p,) for p in sorted({_NOTICE, *model.pairs, *(p for _, _, pairs in templates for p in pairs)})], "pair long")
     pairs = F.when(F.size("words") > 1, F.transform(
-        F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.xxhash64(F.get("words", i - 1), F.get("words", i))))
-    found = (words.select("doc_id", "paragraph", F.explode(pairs).alias("pair")).join(F.broadcast(known), "pair", "left_semi")
+        F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.xxhash64(F.get("words", i - 1), F.get("words", i)))).otherwise(F.array().cast("array<bigint>"))
+    marked = F.when(F.col("worded"), F.array_append(pairs, F.lit(_NOTICE).cast("long"))).otherwise(pairs)
+    found = (words.select("doc_id", "paragraph", F.explode(marked).alias("pair")).join(F.broadcast(known), "pair", "left_semi")
              .groupBy("doc_id", "paragraph").agg(F.array_sort(F.collect_set("pair")).alias("pairs")))
     kinds = found.select("pairs").distinct().withColumn("pair", F.explode("pairs"))
 
@@ -168,11 +199,15 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     logits = [F.coalesce(F.sum(f"w{k}"), F.lit(0.0)) + F.lit(float(o)) for k, o in enumerate(model.offsets)]
     scored = kinds.join(F.broadcast(weights), "pair", "left").groupBy("pairs").agg(F.array(*logits).alias("logits"))
     best = F.array_max("logits")
+    chance = lambda z: F.exp(z - best) / F.aggregate("logits", F.lit(0.0), lambda total, other: total + F.exp(other - best))
     named = scored.select(
         "pairs", F.get(F.array(*map(F.lit, model.families)), (F.array_position("logits", best) - 1).cast("int")).alias("family"),
-        (1 / F.aggregate("logits", F.lit(0.0), lambda total, z: total + F.exp(z - best))).alias("probability"))
+        chance(best).alias("probability"), chance(F.element_at("logits", -1)).alias("no_family"))
     shared = (kinds.join(F.broadcast(members), "pair").groupBy("pairs", "family", "template").agg((F.count(F.lit(1)) / F.first("size")).alias("share"))
               .groupBy("pairs", "family").agg(F.max("share").alias("similarity")))
-    confirmed = (named.where((F.col("family") != UNKNOWN) & (F.col("probability") >= least_probability))
-                 .join(shared.where(F.col("similarity") >= least_shared), ["pairs", "family"]))
-    return found.join(confirmed, "pairs").select("doc_id", "paragraph", "family", "probability", "similarity")
+    judged = named.join(shared, ["pairs", "family"], "left")
+    confirmed = (F.col("family") != UNKNOWN) & (F.col("probability") >= least_probability) & (F.coalesce("similarity", F.lit(0.0)) >= least_shared)
+    notices = judged.where(confirmed | F.array_contains("pairs", F.lit(_NOTICE).cast("long"))).select(
+        "pairs", F.when(confirmed, F.col("family")).otherwise(UNKNOWN).alias("family"),
+        F.when(confirmed, F.col("probability")).otherwise(F.col("no_family")).alias("probability"), F.when(confirmed, F.col("similarity")).alias("similarity"))
+    return found.join(notices, "pairs").select("doc_id", "paragraph", "family", "probability", "similarity")

@@ -152,6 +152,25 @@ def test_licence_notices(spark):
     assert found == {(1, 1, "MIT"), (2, 0, "MIT"), (6, 0, "GPL"), (6, 1, "CC")}
 
 
+def test_notices_of_no_known_family_are_reported_as_unknown(spark):
+    """Licences that the classifier wasn't trained on are among them; sentences that only talk about rights are none."""
+    notices = ["All rights reserved.", "Copyright (c) 2021 Jane Doe", "© 2019 Example Press", "Released under the ISC License.",
+               "This program and the accompanying materials are made available under the\n * terms of the Eclipse Public License 2.0",
+               "Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: EUPL-1.2", "SPDX-License-Identifier: Artistic-2.0",
+               "This work is licensed under the Open Software License, version 3.0.", "Licensed under the Academic Free License version 3.0",
+               "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+               "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+               "covered by this license to use, reproduce, display, distribute, execute, and transmit the Software"]
+    prose = [*license_scan.OTHERS, "The film was released under the title of the book.", "All rights of way are reserved for walkers.",
+             "He drives under a foreign license.", "The copyright of songs is a hard subject.", "The band licensed under a new name.", "reserved"]
+    docs = spark.createDataFrame(list(enumerate([*notices, *prose])), "doc_id long, text string")
+    found = {r["doc_id"]: (r["family"], r["similarity"]) for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {k: ("unknown", None) for k in range(len(notices))}
+    families = [(f, t) for f, ts in license_scan.TEMPLATES.items() for t in ts]
+    docs = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(families)], "doc_id long, text string")
+    assert {r["doc_id"]: r["family"] for r in license_scan.scan_licenses(docs).collect()} == {k: f for k, (f, _) in enumerate(families)}
+
+
 def test_tool_calls(spark):
     """Calls and results made up for the test."""
     calls = [("c", 1, 0, "a", "add", '{"y": 2, "x": 1}'), ("c", 1, 1, "b", "add", '{"x": {"$result": "a"}, "y": 1}'),
