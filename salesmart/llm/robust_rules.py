@@ -28,8 +28,10 @@ SUPPORT = 0.75
 MIN_ROWS = 200
 #: Share of typical documents that may be lost, if the ratios were normally distributed.
 TAIL = 1e-9
-#: The features, each with a deviation that is never held to be unusual, however alike a group's rows are.
-FEATURES = {"word_length": 0.1, "symbols": 0.1, "duplicate_lines": 0.1, "repetition": 0.1}
+#: The features, each with a deviation that is never held to be unusual, however alike a group's rows are. Alone,
+#: about seven times as much rejects a text: a symbol for every 8 words, or a repeated line for every 23. Good texts
+#: repeat phrases too, so repetition has a wide one.
+FEATURES = {"word_length": 0.1, "symbols": 0.05, "duplicate_lines": 0.03, "repetition": 0.1}
 _NAMES = list(FEATURES)
 _SPACE = r"[\x20\x09-\x0D]+"
 

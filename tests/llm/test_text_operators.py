@@ -157,3 +157,16 @@ def test_outliers_are_rejected_and_typical_texts_stay(spark):
     few = robust_rules.judge(docs.where("doc_id < 20"))
     assert few.where(F.col("kept") & F.col("distance").isNull()).count() == 20
     assert robust_rules.judge(docs.where("false")).count() == 0
+
+
+def test_symbols_or_duplicate_lines_alone_reject_a_text(spark):
+    """Texts made up for the test; most are plain, and some of the clean ones repeat a phrase, a line or have a few symbols."""
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("aeinorst"), rng.integers(2, 9))) for _ in range(2000)]
+    lines = lambda n: [" ".join(rng.choice(words, 5)) for _ in range(n)]
+    odd = {0: lambda t: [line.replace(" ", " | ", 2) for line in t], 1: lambda t: t[:14] + t[:1] * 6}
+    clean = {2: lambda t: t[:17] + [" ".join(t[:3])], 3: lambda t: t[:19] + t[:1], 4: lambda t: [t[0].replace(" ", " & "), *t[1:]]}
+    rows = [(k, "\n".join((odd | clean).get(k % 30, list)(lines(20))), "en", "s") for k in range(600)]
+    judged = robust_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {k for k in range(600) if k % 30 in odd}
+    assert not any(r["base_failed"] for r in judged)
