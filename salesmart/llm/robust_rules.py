@@ -26,6 +26,8 @@ MAX_REPEATED_PERCENT = 50
 SUPPORT = 0.75
 #: Groups with fewer rows are joined with other small ones.
 MIN_ROWS = 200
+#: The group of rows whose language has few rows in small groups.
+LEFT_OVER = "small"
 #: Share of typical documents that may be lost, if the ratios were normally distributed.
 TAIL = 1e-9
 #: The features, each with a deviation that is never held to be unusual, however alike a group's rows are. Alone,
@@ -106,7 +108,7 @@ def features(counts: DataFrame) -> DataFrame:
 def _grouped(rows: DataFrame) -> DataFrame:
     """Add ``group``: language and source, or a pool of groups with under MIN_ROWS rows.
 
-    Small groups of a language share a pool; pools that are still small become one.
+    Small groups of a language share a pool; pools that are still small become one, LEFT_OVER.
     """
     sizes = rows.groupBy("lang", "source").count()
     small = sizes.where(F.col("count") < MIN_ROWS)
@@ -115,7 +117,7 @@ def _grouped(rows: DataFrame) -> DataFrame:
     names = sizes.join(pools, F.col("lang").eqNullSafe(F.col("pool_lang")), "left").select(
         F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
         F.when(F.col("count") >= MIN_ROWS, key("lang", "source"))
-        .when(F.col("pool") >= MIN_ROWS, key(F.lit("small").alias("kind"), "lang")).otherwise(F.lit("small")).alias("group"))
+        .when(F.col("pool") >= MIN_ROWS, key(F.lit("small").alias("kind"), "lang")).otherwise(F.lit(LEFT_OVER)).alias("group"))
     return rows.join(names, F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))).drop("group_lang", "group_source")
 
 
@@ -156,14 +158,14 @@ def _distance() -> Column:
     return total
 
 
-def estimate_groups(rows: DataFrame) -> DataFrame:
-    """MCD estimates of the features for each ``group``; groups under MIN_ROWS rows have none.
+def estimate_groups(rows: DataFrame, least: int = MIN_ROWS) -> DataFrame:
+    """MCD estimates of the features for each ``group``; groups under ``least`` rows have none.
 
     Medians and distance limits are taken of rounded values, so that an aggregate holds a bounded number
     of different values for each group, whatever its size.
     """
     pairs = list(combinations_with_replacement(_NAMES, 2))
-    typical = rows.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), *(F.median(F.round(n, 3)).alias(n) for n in _NAMES)).where(F.col("rows") >= MIN_ROWS)
+    typical = rows.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), *(F.median(F.round(n, 3)).alias(n) for n in _NAMES)).where(F.col("rows") >= least)
     flat = {p: F.lit(0.0) for p in pairs}
     now = stage(typical.select("group", *_estimate({n: F.col(n) for n in _NAMES}, flat)), "estimates")
     best = inf
@@ -186,16 +188,18 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
 
     ``base_failed`` marks texts under 50 words or with over half of their words in repeated three-word
     windows; they aren't kept and don't count in estimates. The others are kept unless they are outliers
-    among their language and source; null is a language or source like any other. If too few rows are
-    left for any estimate, the distance is null and the document is kept. Repeated ids give repeated rows.
+    among their language and source; null is a language or source like any other. Rows that are too few for
+    an estimate of their own, even pooled, are judged by one of all rows. Repeated ids give repeated rows.
     """
     columns = [F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source"), F.col(text).alias("text")]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     counts = stage(text_counts(docs.select(*columns)).withColumn("base_failed", failed), "counts")
     grouped = _grouped(features(counts.where(~F.col("base_failed"))))
+    estimates = estimate_groups(grouped)
+    if 0 < grouped.where(F.col("group") == LEFT_OVER).limit(MIN_ROWS).count() < MIN_ROWS:
+        estimates = estimates.union(estimate_groups(grouped.withColumn("group", F.lit(LEFT_OVER)), least=1))
     limit = chi_square_limit(TAIL, len(_NAMES))
-    judged = (grouped.join(estimate_groups(grouped), "group", "left").withColumn("distance", _distance())
-              .withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(True))))
+    judged = grouped.join(estimates, "group").withColumn("distance", _distance()).withColumn("kept", F.col("distance") <= limit)
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept"]
     rest = counts.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     return judged.select(*names).union(rest.select(*names))

@@ -140,7 +140,7 @@ def test_text_counts_equal_brute_force(docs):
 
 
 def test_outliers_are_rejected_and_typical_texts_stay(spark):
-    """Texts made up for the test; every tenth has a symbol after each word. One source is too small to judge."""
+    """Texts made up for the test; every tenth has a symbol after each word."""
     rng = np.random.default_rng(5)
     words = ["".join(rng.choice(list("aeinorst"), rng.integers(2, 9))) for _ in range(500)]
     rows = []
@@ -154,8 +154,10 @@ def test_outliers_are_rejected_and_typical_texts_stay(spark):
     assert all(kept[k] == (k % 10 != 0, False) for k in range(600))
     assert [kept[k] for k in (1000, 1001, 1002)] == [(False, True)] * 3
     assert robust_rules.keep_typical(docs).count() == 540
-    few = robust_rules.judge(docs.where("doc_id < 20"))
-    assert few.where(F.col("kept") & F.col("distance").isNull()).count() == 20
+    few = robust_rules.judge(docs.where("doc_id < 20")).collect()
+    assert {r["doc_id"]: r["kept"] for r in few} == {k: k % 10 != 0 for k in range(20)}
+    rare = docs.withColumn("lang", F.when(F.col("doc_id") < 20, "rare").otherwise("en"))
+    assert {r["doc_id"] for r in robust_rules.judge(rare).where("doc_id < 20 and not kept").collect()} == {0, 10}
     assert robust_rules.judge(docs.where("false")).count() == 0
 
 
