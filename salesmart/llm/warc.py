@@ -62,17 +62,30 @@ def parse_head(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in fields}
 
 
+def _fits(payload: bytes, stated: str) -> bool:
+    """Whether a stated digest, such as ``sha1:...`` in base 32 or hexadecimal, is the payload's; true if its kind is unknown."""
+    kind, _, value = stated.rpartition(":")
+    kind = kind.lower().replace("-", "") or "sha1"
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(kind, payload)
+    return value.upper().rstrip("=") in (base64.b32encode(found.digest()).decode().rstrip("="), found.hexdigest().upper())
+
+
 def parse_record(record: bytes) -> dict:
+    """A record as a row. The payload is what follows the HTTP header, or the whole block if there is none."""
     head, _, block = record.partition(b"\r\n\r\n")
     fields = parse_head(head)
-    http, _, payload = block[:int(fields["content-length"])].partition(b"\r\n\r\n")
+    block = block[:int(fields["content-length"])]
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
     bare = lambda name: fields[name].strip("<>").removeprefix(ID_PREFIX) if name in fields else None
-    revisit, stated = fields["warc-type"] == "revisit", fields["warc-payload-digest"].removeprefix("sha1:")
-    if not revisit and digest(payload) != stated:
+    revisit, stated = fields["warc-type"] == "revisit", fields.get("warc-payload-digest")
+    if not revisit and stated is not None and not _fits(payload, stated):
         raise ValueError(f"the payload of record {bare('warc-record-id')} doesn't match its digest")
     return {"record_id": bare("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
-            "refers_to": bare("warc-refers-to"), "payload_digest": stated,
-            "payload_bytes": int(parse_head(http)["content-length"]) if revisit else len(payload),
+            "refers_to": bare("warc-refers-to"), "payload_digest": (stated and stated.removeprefix("sha1:")) if revisit else digest(payload),
+            "payload_bytes": (int(size) if (size := parse_head(http).get("content-length", "")).isdecimal() else None) if revisit else len(payload),
             "payload": None if revisit else payload}
 
 
@@ -185,7 +198,8 @@ def normalise(archives: DataFrame) -> DataFrame:
 def read_records(archives: DataFrame) -> DataFrame:
     """Every record of normalised archives, found through their indexes, with its payload checked.
 
-    A revisit has no payload; its digest and size are those of the page it stands for.
+    A revisit has no payload; its digest and size are those of the page it stands for, null if not stated.
+    Other records get the digest of their payload; that of records without an HTTP message is their content.
     """
     def read(row: dict) -> Iterator[pa.RecordBatch]:
         files, _ = open_folder(row["folder"])
@@ -196,7 +210,7 @@ def read_records(archives: DataFrame) -> DataFrame:
             for place in places:
                 source.seek(place["offset"])
                 found.append(parse_record(zlib.decompress(source.read(place["length"]), GZIP)))
-                size += found[-1]["payload_bytes"]
+                size += len(found[-1]["payload"] or b"")
                 if size >= 4 << 20:
                     yield pa.RecordBatch.from_pylist(found, schema=_RECORD_SCHEMA)
                     found, size = [], 0

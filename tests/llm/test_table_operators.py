@@ -1,5 +1,6 @@
 """Near duplicates, shards, archives, quality scores, licences and tool calls on small made-up tables."""
 
+import hashlib
 import io
 import json
 import zlib
@@ -121,6 +122,23 @@ def test_inflating_one_or_many_members():
         list(warc.split_records([records[0][:-9]]))
 
 
+def test_records_of_other_writers():
+    """Records made up for the test: their fields are those that other crawlers write, or leave out."""
+    def read(kind, block, **fields):
+        head = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:1>", "Content-Length": len(block)} | {k.replace("_", "-"): v for k, v in fields.items()}
+        row = warc.parse_record("\r\n".join(["WARC/1.0", *(f"{k}: {v}" for k, v in head.items()), "", ""]).encode() + block + b"\r\n\r\n")
+        return row["record_type"], row["payload"], row["payload_digest"], row["payload_bytes"]
+
+    info, page, http = b"software: x\r\n\r\nformat: y", b"HTTP/1.1 200 OK\r\n\r\nbody", "application/http; msgtype=response"
+    assert read("warcinfo", info, Content_Type="application/warc-fields") == ("warcinfo", info, warc.digest(info), len(info))
+    body = ("response", b"body", warc.digest(b"body"), 4)
+    assert read("response", page, Content_Type=http) == body
+    assert read("response", page, Content_Type=http, WARC_Payload_Digest="sha256:" + hashlib.sha256(b"body").hexdigest()) == body
+    assert read("revisit", b"", Content_Type=http) == ("revisit", None, None, None)
+    with pytest.raises(ValueError, match="digest"):
+        read("response", page, Content_Type=http, WARC_Payload_Digest="sha1:" + warc.digest(b"other"))
+
+
 def test_quality_trees_rank_held_out_documents(spark):
     """Texts made up for the test: good ones in mixed words, poor ones shouted or full of signs."""
     rng = np.random.default_rng(3)
