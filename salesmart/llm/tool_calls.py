@@ -10,7 +10,10 @@ the last call it needs. Sorting by step, turn and number therefore puts calls in
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from decimal import Decimal
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +22,12 @@ from pyspark.sql import functions as F
 from salesmart.session import stage
 
 _KINDS = {"object": dict, "array": list, "string": str, "boolean": bool, "integer": int, "number": (int, float), "null": type(None)}
+_NUMBER_LIMITS = {"minimum": Decimal.__lt__, "maximum": Decimal.__gt__, "exclusiveMinimum": Decimal.__le__, "exclusiveMaximum": Decimal.__ge__,
+                  "multipleOf": lambda value, step: value % step != 0}
+_CHECKED = {"type", "enum", "const", "$ref", "allOf", "anyOf", "oneOf", "not", *_NUMBER_LIMITS, "minLength", "maxLength", "pattern", "minItems", "maxItems",
+            "uniqueItems", "items", "minProperties", "maxProperties", "properties", "patternProperties", "required", "additionalProperties"}
+#: Keywords that restrict nothing.
+_NOTES = {"title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "format", "$schema", "$comment", "$defs", "definitions"}
 
 
 def canonical(value: object) -> str:
@@ -26,34 +35,113 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def schema_error(value: object, schema: dict, at: str = "arguments") -> str | None:
+def _plain(value: object) -> str:
+    """A text that is equal for values that JSON Schema holds to be equal, such as 1 and 1.0."""
+    whole = lambda v: int(v) if isinstance(v, float) and v.is_integer() else [*map(whole, v)] if isinstance(v, list) else (
+        {k: whole(x) for k, x in v.items()} if isinstance(v, dict) else v)
+    return canonical(whole(value))
+
+
+def _target(root: object, pointer: str) -> object:
+    """The part of a schema that a reference such as ``#/$defs/name`` means."""
+    if pointer != "#" and not pointer.startswith("#/"):
+        raise LookupError(pointer)
+    for name in pointer.split("/")[1:]:
+        name = unquote(name).replace("~1", "/").replace("~0", "~")
+        root = root[int(name)] if isinstance(root, list) else root[name]
+    return root
+
+
+def unsupported(schema: object, root: object = None) -> str | None:
+    """The first keyword anywhere in a schema that ``schema_error`` can't check, or None."""
+    root = schema if root is None else root
+    if isinstance(schema, bool):
+        return None
+    if not isinstance(schema, dict):
+        return "a schema that is no object"
+    for name, part in schema.items():
+        if name not in _CHECKED | _NOTES:
+            return name
+        try:
+            if name == "$ref":
+                _target(root, part)
+            for pattern in [part] if name == "pattern" else part if name == "patternProperties" else []:
+                re.compile(pattern)
+            if name == "type" and not {*([part] if isinstance(part, str) else part)} <= set(_KINDS):
+                return f"type {part}"
+        except (LookupError, ValueError, TypeError, AttributeError, re.error):
+            return f"{name} {part}"
+        inner = (part.values() if name in ("properties", "patternProperties", "$defs", "definitions") else part if name in ("anyOf", "oneOf", "allOf")
+                 else [part] if name in ("items", "additionalProperties", "not") else [])
+        for below in inner:
+            if found := unsupported(below, root):
+                return found
+    return None
+
+
+def schema_error(value: object, schema: dict | bool, at: str = "arguments", root: object = None) -> str | None:
     """The first way in which a value breaks a JSON schema, or None.
 
-    Knows type, enum, properties, required, additionalProperties and items. A reference to another
-    call's result fits anywhere, since its value isn't known yet.
+    Knows the keywords in _CHECKED; ``unsupported`` finds others. A reference to another call's result
+    fits anywhere, since its value isn't known yet.
     """
+    root = schema if root is None else root
     if isinstance(value, dict) and set(value) == {"$result"}:
         return None
+    if isinstance(schema, bool):
+        return None if schema else f"{at} is not allowed"
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     fits = lambda kind: isinstance(value, _KINDS[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
     if kinds and not any(map(fits, kinds)):
         return f"{at} is not of type {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
+    known_whole = not references(value)
+    if known_whole and "enum" in schema and _plain(value) not in map(_plain, schema["enum"]):
         return f"{at} is not one of the allowed values"
+    if known_whole and "const" in schema and _plain(value) != _plain(schema["const"]):
+        return f"{at} is not the allowed value"
+    if "$ref" in schema and (error := schema_error(value, _target(root, schema["$ref"]), at, root)):
+        return error
+    for part in schema.get("allOf", []):
+        if error := schema_error(value, part, at, root):
+            return error
+    matches = lambda name: sum(schema_error(value, part, at, root) is None for part in schema[name])
+    if "anyOf" in schema and not matches("anyOf"):
+        return f"{at} fits none of the allowed forms"
+    if "oneOf" in schema and ((n := matches("oneOf")) == 0 or n > 1 and known_whole):
+        return f"{at} fits {n or 'none'} of the forms of which it must fit one"
+    if "not" in schema and known_whole and schema_error(value, schema["not"], at, root) is None:
+        return f"{at} has a form that is not allowed"
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        exact = Decimal(str(value))
+        for name, breaks in _NUMBER_LIMITS.items():
+            if name in schema and breaks(exact, Decimal(str(schema[name]))):
+                return f"{at} breaks {name} {schema[name]}"
+    for kind, least, most in ((str, "minLength", "maxLength"), (list, "minItems", "maxItems"), (dict, "minProperties", "maxProperties")):
+        if isinstance(value, kind):
+            for name, breaks in ((least, int.__lt__), (most, int.__gt__)):
+                if name in schema and breaks(len(value), int(schema[name])):
+                    return f"{at} breaks {name} {schema[name]}"
+    if isinstance(value, str) and "pattern" in schema and not re.search(schema["pattern"], value):
+        return f"{at} doesn't match {schema['pattern']}"
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, patterns = schema.get("properties", {}), schema.get("patternProperties", {})
         for name in schema.get("required", []):
             if name not in value:
                 return f"{at}.{name} is missing"
         for name in sorted(value):
-            if name not in known and schema.get("additionalProperties") is False:
-                return f"{at}.{name} is not allowed"
-            if error := schema_error(value[name], known.get(name, {}), f"{at}.{name}"):
-                return error
+            parts = [known[name]] if name in known else []
+            parts += [part for pattern, part in patterns.items() if re.search(pattern, name)]
+            for part in parts or [schema.get("additionalProperties", True)]:
+                if part is False:
+                    return f"{at}.{name} is not allowed"
+                if error := schema_error(value[name], part, f"{at}.{name}", root):
+                    return error
     if isinstance(value, list):
+        if schema.get("uniqueItems") and known_whole and len({*map(_plain, value)}) < len(value):
+            return f"{at} has equal items"
         for k, item in enumerate(value):
-            if error := schema_error(item, schema.get("items", {}), f"{at}[{k}]"):
+            if error := schema_error(item, schema.get("items", True), f"{at}[{k}]", root):
                 return error
     return None
 
@@ -76,7 +164,10 @@ def _checked(arguments: str | None, schema: str | None) -> tuple[str | None, str
     try:
         value = json.loads("{}" if arguments is None else arguments, parse_constant=_no_number)
         needs = sorted(references(value))
-        error = "unknown tool" if schema is None else schema_error(value, json.loads(schema))
+        rules = None if schema is None else json.loads(schema)
+        unchecked = None if schema is None else unsupported(rules)
+        error = ("unknown tool" if schema is None else f"the tool's schema has an unsupported part: {unchecked}" if unchecked
+                 else schema_error(value, rules))
         return canonical(value), error, needs
     except (ValueError, RecursionError):
         return None, "arguments are not valid JSON", []

@@ -207,3 +207,14 @@ def test_tool_calls(spark):
         ("k", 1, "a"): (0, "unanswered", "arguments are not valid JSON"), ("k", 1, None): (0, "unanswered", "unknown tool"),
         ("k", 2, "z"): (None, "orphan", None), ("k", 3, None): (None, "orphan", None)}
     assert next(r["json"] for r in linked if r["call_id"] == "a" and r["conv_id"] == "c") == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
+
+
+@pytest.mark.parametrize("schema,good,bad", [
+    ({"minimum": 1, "exclusiveMaximum": 3}, [1, 2.5, "x"], [0, 3]), ({"multipleOf": 0.1}, [0.3], [0.35]), ({"pattern": "^a", "maxLength": 2}, ["ab", 5], ["b", "abc"]),
+    ({"const": 1}, [1, 1.0], [True, 2]), ({"anyOf": [{"type": "string"}, {"minimum": 5}]}, ["x", 6], [4]), ({"oneOf": [{"minimum": 1}, {"minimum": 5}]}, [2], [0, 6]),
+    ({"not": {"type": "null"}}, [1], [None]), ({"items": {"$ref": "#/$defs/n"}, "$defs": {"n": {"type": "integer"}}, "uniqueItems": True}, [[1, 2]], [["x"], [1, 1]]),
+    ({"additionalProperties": {"type": "string"}, "minProperties": 1}, [{"a": "x"}], [{"a": 1}, {}])])
+def test_schema_keywords(schema, good, bad):
+    check = lambda value: tool_calls._checked(json.dumps(value), json.dumps(schema))[1]
+    assert [check(v) for v in good] == [None] * len(good) and all(map(check, bad))
+    assert "unsupported part: contains" in tool_calls._checked("[]", json.dumps({"items": {"contains": schema}}))[1]
