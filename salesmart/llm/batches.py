@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,3 +32,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = filled.buffers()[2]
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def forget_older_half(known: dict) -> None:
+    """Drop the entries of a cache that were added first."""
+    for key in list(islice(known, len(known) // 2)):
+        del known[key]

@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, decontaminate, license_scan, quality_trees, ring_shards, robust_rules, simhash, token_files, warc
+from salesmart.llm import (
+    bpe,
+    centroids,
+    decontaminate,
+    license_scan,
+    merge_replay,
+    quality_trees,
+    ring_shards,
+    robust_rules,
+    simhash,
+    token_files,
+    warc,
+)
 
 END_ID = 1
 SHARDS = 24
@@ -89,3 +101,20 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by plain limits and as an outlier among its language and source."""
     return robust_rules.judge(_table(spark, folder, "documents"))
+
+
+def corpus_merge_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by replaying the merges of a rank file, and decode it: counts and digests of both."""
+    path = tokenizer("byte_bpe_multi_50k.tiktoken")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    both = merge_replay.decode_with_ranks(merge_replay.encode_with_ranks(docs, path), path)
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, among sixteen found in three rounds."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"), k=16, rounds=3)

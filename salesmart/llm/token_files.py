@@ -20,7 +20,9 @@ from __future__ import annotations
 import bisect
 import io
 import os
+import re
 import struct
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -34,7 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from salesmart.llm.batches import slices
+from salesmart.llm.batches import forget_older_half, slices
+from salesmart.llm.bpe import NOT_PLAIN
 from salesmart.llm.shared_files import new_name, open_folder, with_running_total
 from salesmart.session import run_folder, stage
 
@@ -183,44 +186,50 @@ class TokenFile:
             yield np.concatenate(parts)
 
 
-class WordwiseEncoder:
-    """The tokenizers library for tokenizers that drop white space, asked once for each word.
+class PieceEncoder:
+    """The tokenizers library for tokenizers that drop white space and case, asked once for each piece.
 
-    Such a tokenizer treats what stands between white space by itself, and a final full stop or
-    comma after letters apart from them. So the ids of words seen before are put together again.
+    Such a tokenizer cuts a text into letters, single digits and other signs, and merges inside each piece
+    only. So the ids of pieces seen before are put together again. Words with characters that Python and
+    the library may class or lower differently, or with a special token, are asked for whole.
     """
 
     CACHED = 1 << 19
+    PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+    BETWEEN_SPACES = re.compile(r"[^\x20\x09-\x0D]+")
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.stops = {s[0]: self._ask([s])[0] for s in (b".", b",")}
+        specials = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = re.compile("|".join([NOT_PLAIN.pattern, "[\u0130\u03a3\u0898-\u089f\u1ab0-\u1aff\u1dc0-\u1dff]", *specials]))
+        self.known: dict[str, bytes] = {}
 
-    def _ask(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+    def _cut(self, text: str) -> list[str]:
+        if not self.odd.search(text):
+            return self.PIECES.findall(unicodedata.normalize("NFC", text).lower())
+        if len(words := self.BETWEEN_SPACES.findall(text)) == 1:
+            return words
+        return [piece for word in words for piece in self._cut(word)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.encode().split() for text in texts]  # at ASCII white space only
-        new = set().union(*split).difference(self.known)
+        cut = list(map(self._cut, texts))
+        new = set().union(*cut).difference(self.known)
         if len(self.known) + len(new) > self.CACHED:
-            self.known.clear()
-            new = set().union(*split)
-        stopped = [w for w in new if w[-1] in self.stops and w[:-1].decode().lower().isalpha()]
-        plain = list(new.difference(stopped).union({w[:-1] for w in stopped}.difference(self.known)))
-        self.known.update(zip(plain, self._ask(plain)))
-        self.known.update((w, self.known[w[:-1]] + self.stops[w[-1]]) for w in stopped)
+            forget_older_half(self.known)
+            new = set().union(*cut).difference(self.known)
+        new = list(new)
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, found))
         ids_of = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(ids_of, words)), np.uint32) for words in split]
+        return [np.frombuffer(b"".join(map(ids_of, pieces)), np.uint32) for pieces in cut]
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> WordwiseEncoder:
-    return WordwiseEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    return PieceEncoder(tokenizer_json)
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
