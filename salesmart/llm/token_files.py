@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import bisect
 import io
+import json
 import os
 import re
 import struct
@@ -190,8 +191,9 @@ class PieceEncoder:
     """The tokenizers library for tokenizers that drop white space and case, asked once for each piece.
 
     Such a tokenizer cuts a text into letters, single digits and other signs, and merges inside each piece
-    only. So the ids of pieces seen before are put together again. Words with characters that Python and
-    the library may class or lower differently, or with a special token, are asked for whole.
+    only. So ids are remembered for pieces, and for words, which are put together from them. Words with
+    characters that Python and the library may class or lower differently, or with a special token, are
+    asked for whole.
     """
 
     CACHED = 1 << 19
@@ -203,28 +205,48 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        specials = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        specials = [f"(?i:{re.escape(t.content)})" for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.odd = re.compile("|".join([NOT_PLAIN.pattern, "[\u0130\u03a3\u0898-\u089f\u1ab0-\u1aff\u1dc0-\u1dff]", *specials]))
+        suffix = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
+        self.whole: set[str] = set()  # words of the texts at hand that are asked for whole
 
-    def _cut(self, text: str) -> list[str]:
+    def _words(self, text: str) -> list[str]:
         if not self.odd.search(text):
-            return self.PIECES.findall(unicodedata.normalize("NFC", text).lower())
+            return unicodedata.normalize("NFC", text).lower().split()
         if len(words := self.BETWEEN_SPACES.findall(text)) == 1:
+            self.whole.update(words)
             return words
-        return [piece for word in words for piece in self._cut(word)]
+        return [part for word in words for part in self._words(word)]
+
+    def _ask(self, pieces: list[str]) -> None:
+        """Learn the ids of new pieces. They are asked for together; a token that ends a word ends a piece."""
+        groups = [pieces[start:start + 1024] for start in range(0, len(pieces), 1024)]
+        for some, found in zip(groups, self.tokenizer.encode_batch_fast(list(map(" ".join, groups)), add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            self.known.update((piece, packed[a:b]) for piece, a, b in zip(some, [0, *ends], ends))
+
+    def _learn(self, words: set[str]) -> None:
+        cut = {word: self.PIECES.findall(word) for word in words.difference(self.whole)}
+        self._ask(list(set().union(*cut.values()).difference(self.known)))
+        ids_of = self.known.__getitem__
+        self.known.update([(word, b"".join(map(ids_of, pieces))) for word, pieces in cut.items() if len(pieces) > 1])
+        for word in words.intersection(self.whole):
+            self.known[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = list(map(self._cut, texts))
-        new = set().union(*cut).difference(self.known)
+        split = list(map(self._words, texts))
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > self.CACHED:
             forget_older_half(self.known)
-            new = set().union(*cut).difference(self.known)
-        new = list(new)
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, found))
+            new = set().union(*split).difference(self.known)
+        self._learn(new)
+        self.whole.clear()
         ids_of = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(ids_of, pieces)), np.uint32) for pieces in cut]
+        return [np.frombuffer(b"".join(map(ids_of, words)), np.uint32) for words in split]
 
 
 @lru_cache(maxsize=2)
