@@ -27,17 +27,23 @@ from salesmart.llm.bpe import NOT_PLAIN, PLAIN_WORDS, WORDS
 
 #: Bytes of new words that are laid end to end; a longer word is replayed by itself.
 CORPUS_BYTES = 1 << 20
+#: Text bytes that are split into words at a time.
+SLICE_BYTES = 1 << 21
 #: Words whose ids a worker remembers, and their greatest length; when full, it forgets the older half.
 CACHED_WORDS, CACHED_LENGTH = 1 << 19, 64
 _ID_BITS = 32
 
 
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file, which has a token in base64 and its rank on each line."""
+    return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, content.splitlines()))}
+
+
 class Ranks:
-    """The tokens of a rank file (base64 text and rank on each line); a token's id is its rank."""
+    """The tokens of a rank file and the pairs that may merge; a token's id is its rank."""
 
     def __init__(self, content: bytes):
-        lines = map(bytes.split, content.splitlines())
-        self.id_of = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+        self.id_of = read_ranks(content)
         self.bytes_of = {i: token for token, i in self.id_of.items()}
         self.byte_ids = np.array([self.id_of[bytes([b])] for b in range(256)], np.int32)
         self.merged = {}  # both ids of a pair, packed in one number -> id of the pair's token
@@ -161,6 +167,11 @@ def _encoder(content: bytes) -> CorpusEncoder:
     return CorpusEncoder(content)
 
 
+@lru_cache(maxsize=2)
+def _tokens(content: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(content).items()}
+
+
 def _rank_file(docs: DataFrame, path: str):
     with open(path, "rb") as f:
         return docs.sparkSession.sparkContext.broadcast(f.read())
@@ -180,7 +191,7 @@ def encode_with_ranks(docs: DataFrame, rank_path: str, text: str = "text", ids:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
         for whole in batches:
-            for batch in slices(whole, text):
+            for batch in slices(whole, text, SLICE_BYTES):
                 found = list(encoder.encode([t or "" for t in batch.column(text).to_pylist()]))
                 offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
@@ -199,7 +210,7 @@ def decode_with_ranks(docs: DataFrame, rank_path: str, ids: str = "ids", decoded
     schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField(decoded, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = _encoder(content.value).ranks.bytes_of.__getitem__
+        bytes_of = _tokens(content.value).__getitem__
         for whole in batches:
             for start in range(0, whole.num_rows, 512):
                 batch = whole.slice(start, 512)
