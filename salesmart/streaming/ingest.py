@@ -51,9 +51,6 @@ CLEAN_SCHEMA = StructType([
     StructField("status", StringType()), StructField("export_file", StringType()),
     StructField("exported_at", TimestampType()), StructField("line_no", LongType())])
 
-MONTHLY_SCHEMA = StructType([StructField("year", IntegerType()), StructField("month", IntegerType()),
-                             StructField("total", DecimalType(28, 2))])
-
 
 def merge_clean(rows: DataFrame, order=SOURCE_ORDER) -> DataFrame:
     """Bring cleaned lines to the clean-table form: last line per invoice id, equal id-less lines once."""
@@ -62,13 +59,6 @@ def merge_clean(rows: DataFrame, order=SOURCE_ORDER) -> DataFrame:
     return keyed.unionByName(unkeyed).select(*CLEAN_COLUMNS)
 
 
-def monthly_revenue(clean: DataFrame) -> DataFrame:
-    """(year, month, total) over the dated rows of a clean table."""
-    return (clean.where(F.col("issue_date").isNotNull())
-            .groupBy(F.year("issue_date").alias("year"), F.month("issue_date").alias("month"))
-            .agg(F.sum("total").cast("decimal(28,2)").alias("total")))
-
-
 class CleanTable:
     """The clean invoices: the newest base and the lines that arrived after it."""
 
@@ -110,34 +100,21 @@ def export_stream(spark: SparkSession, landing: str, file_format: str = "parquet
     return reader.load(landing)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, table: CleanTable, monthly: Parts | None = None) -> None:
-    """Append one micro-batch of raw lines, then publish monthly revenue as it stands."""
+def ingest_batch(batch: DataFrame, batch_id: int, table: CleanTable) -> None:
+    """Append one micro-batch of raw lines."""
     table.append(batch_id, clean_columns(map_null_tokens(batch.select(*EXPORT_SCHEMA.fieldNames()))))
-    if monthly is not None:
-        monthly.write("months", batch_id, monthly_revenue(table.read()))
-
 
-def read_monthly(monthly: Parts) -> DataFrame:
-    """The monthly revenue published last, oldest month first."""
-    published = monthly.complete("months")
-    return monthly.load([published[max(published)]] if published else [], MONTHLY_SCHEMA).orderBy("year", "month")
 
-
-def ingest_exports(spark: SparkSession, landing: str, clean_path: str, checkpoint: str,
-                   monthly_path: str | None = None, file_format: str = "parquet",
+def ingest_exports(spark: SparkSession, landing: str, clean_path: str, checkpoint: str, file_format: str = "parquet",
                    max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the ingestion stream. With ``available_now`` it processes what has arrived and stops.
 
-    With ``monthly_path``, monthly revenue is published after every micro-batch, which reads the columns it
-    needs of the whole table; without it, ``monthly_revenue`` of the table gives the same on demand.
-    Returns the streaming query; read the results with ``clean_table(spark, clean_path).read()``
-    and ``read_monthly(monthly_table(spark, monthly_path))``.
+    Returns the streaming query; read the result with ``clean_table(spark, clean_path).read()``.
     """
     clean = clean_table(spark, clean_path)
-    monthly = monthly_table(spark, monthly_path) if monthly_path else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, clean, monthly)
+        ingest_batch(batch, batch_id, clean)
 
     writer = (export_stream(spark, landing, file_format, max_files_per_trigger).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
@@ -147,7 +124,3 @@ def ingest_exports(spark: SparkSession, landing: str, clean_path: str, checkpoin
 
 def clean_table(spark: SparkSession, path: str) -> CleanTable:
     return CleanTable(spark, path)
-
-
-def monthly_table(spark: SparkSession, path: str) -> Parts:
-    return Parts(spark, path)
