@@ -17,6 +17,7 @@ from salesmart.plans.dashboard import dashboard_metrics
 from salesmart.plans.warehouse import Warehouse, warehouse_setup
 from salesmart.session import run_folder, stage
 from salesmart.sources import export as export_io
+from salesmart.sources.publication import Database, publish_tables
 from salesmart.sources.publish import STAR_TABLES, jdbc_row_counts, write_jdbc
 
 AMOUNT = "decimal(28,2)"
@@ -392,14 +393,29 @@ def warehouse_setup_job(spark, data_dir):
     return warehouse_setup(wh)
 
 
+def _private_database(spark: SparkSession) -> str:
+    """The address of a new database in the memory of this process, which only suits a local run."""
+    return f"jdbc:derby:memory:{run_folder(spark, 'jdbc').rsplit('/', 1)[-1].replace('-', '_')};create=true"
+
+
+def publish_warehouse(spark, data_dir, url: str | None = None, properties: dict | None = None):
+    """Publish the stored warehouse to a JDBC database and return the facts as readers see them.
+
+    Without ``url`` the target is an in-process, in-memory database, which only suits a local run.
+    """
+    s = _stored(spark, data_dir)
+    database = Database(spark, url or _private_database(spark), properties)
+    publish_tables({name: s[f"wh_{name}"] for name in STAR_TABLES}, database)
+    facts = s["wh_fact_sales"]
+    return database.read("fact_sales").select(*(F.col(c).cast(facts.schema[c].dataType).alias(c) for c in facts.columns))
+
+
 def export_star_to_jdbc(spark, data_dir, url: str | None = None, properties: dict | None = None):
     """Build a fresh star from the export and append it to a JDBC database, dimensions first.
 
     Without ``url`` the target is an in-process, in-memory database, which only suits a local run.
     """
-    out = run_folder(spark, "jdbc")
-    if url is None:
-        url = f"jdbc:derby:memory:{out.rsplit('/', 1)[-1].replace('-', '_')};create=true"
+    url = url or _private_database(spark)
     wh = _warehouse(spark, "jdbc_star")
     loads.incremental_load(_export(spark, data_dir), wh)
     tables = {name: wh.table(name).drop("created_at") for name in STAR_TABLES}
