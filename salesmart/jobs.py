@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import cleaning, customers, maintenance, metrics, quality, receivables, repair, rules, star
 from salesmart.plans import loads, revisions
 from salesmart.plans.dashboard import dashboard_metrics
+from salesmart.plans.monthly_facts import MonthlyFacts
 from salesmart.plans.warehouse import Warehouse, warehouse_setup
 from salesmart.session import run_folder, stage
 from salesmart.sources import export as export_io
@@ -344,6 +345,13 @@ def repair_warehouse(spark, data_dir):
     return spark.read.parquet(f"{out}/fact_sales")
 
 
+def store_facts_by_month(spark, data_dir):
+    """Write the stored facts anew, apart by invoice month, and read them back."""
+    stored = MonthlyFacts(spark, run_folder(spark, "monthly_facts"))
+    stored.store(_t(spark, data_dir, "wh_fact_sales"))
+    return stored.read()
+
+
 # ---- load jobs ------------------------------------------------------------------------------
 
 def load_reconciliation(spark, data_dir):
