@@ -114,3 +114,8 @@ def calendar_columns(d: str | Column) -> dict[str, Column]:
 
 CALENDAR_COLUMNS = ("date_id", "date", "day", "month", "year", "quarter", "week_of_year", "day_of_week",
                     "is_weekend")
+
+
+def in_utc(df: DataFrame, c: str) -> Column:
+    """The UTC wall clock time of a timestamp column of ``df``, whatever the session's time zone."""
+    return F.to_utc_timestamp(F.col(c), df.sparkSession.conf.get("spark.sql.session.timeZone"))

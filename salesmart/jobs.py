@@ -11,9 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import cleaning, customers, maintenance, metrics, quality, receivables, repair, rules, star
+from salesmart.operators import (
+    cleaning,
+    customers,
+    maintenance,
+    metrics,
+    payments,
+    quality,
+    receivables,
+    repair,
+    rules,
+    star,
+)
 from salesmart.plans import loads, revisions
 from salesmart.plans.dashboard import dashboard_metrics
+from salesmart.plans.file_profiles import FileProfiles
 from salesmart.plans.monthly_facts import MonthlyFacts
 from salesmart.plans.warehouse import Warehouse, warehouse_setup
 from salesmart.session import run_folder, stage
@@ -145,6 +157,13 @@ def approx_profile_columns(spark, data_dir):
     return quality.approx_profile_columns(_export(spark, data_dir))
 
 
+def profile_by_period(spark, data_dir):
+    """Profile every export file once, and derive the profile of each month, each year and the whole."""
+    profiles = FileProfiles(spark, run_folder(spark, "file_profiles"))
+    profiles.add(_export(spark, data_dir))
+    return profiles.by_period()
+
+
 def parse_failure_report(spark, data_dir):
     return quality.parse_failure_report(_export(spark, data_dir))
 
@@ -273,6 +292,10 @@ def receivables_history(spark, data_dir):
     return receivables.receivables_history(_export(spark, data_dir))
 
 
+def time_to_payment(spark, data_dir):
+    return payments.time_to_payment(_export(spark, data_dir))
+
+
 def dashboard_metrics_json(spark, data_dir):
     return dashboard_metrics(_t(spark, data_dir, "wh_fact_sales"), _t(spark, data_dir, "wh_dim_date"),
                              _t(spark, data_dir, "wh_dim_customer"), run_folder(spark, "dashboard"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import in_utc
 from salesmart.operators.cleaning import (
     BUSINESS_COLUMNS,
     SOURCE_ORDER,
@@ -18,8 +19,7 @@ from salesmart.session import stage
 
 def arrival_month(df: DataFrame, arrived: str = "exported_at") -> Column:
     """The first day of the UTC month in which a line arrived, whatever the session's time zone."""
-    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    return F.trunc(F.to_utc_timestamp(F.col(arrived), zone), "month")
+    return F.trunc(in_utc(df, arrived), "month")
 
 
 def _line_periods(lines: DataFrame) -> DataFrame:

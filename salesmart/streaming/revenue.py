@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import in_utc
 from salesmart.operators.cleaning import BUSINESS_COLUMNS, clean_columns, map_null_tokens
 from salesmart.sources.parts import Parts
 from salesmart.streaming.ingest import export_stream
@@ -31,7 +32,7 @@ def sent_lines(raw: DataFrame) -> DataFrame:
     named = F.col("invoice_id").isNotNull()
     return clean.select(
         "invoice_id", F.when(~named, F.md5(F.to_json(F.struct(*BUSINESS_COLUMNS)))).alias("content"),
-        F.struct(F.to_date("exported_at").alias("day"),
+        F.struct(F.to_date(in_utc(raw, "exported_at")).alias("day"),
                  F.struct(F.when(named, F.col("export_file")), F.when(named, F.col("line_no")), F.trunc("issue_date", "month").alias("first"),
                           F.col("total")).alias("sent"),
                  F.current_timestamp().alias("arrived")).alias("line"))
