@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import (
     cleaning,
     customers,
+    dependencies,
     maintenance,
     metrics,
     payments,
@@ -176,6 +177,13 @@ def customer_name_conflicts(spark, data_dir):
     return quality.customer_name_conflicts(_clean(spark, data_dir))
 
 
+def column_dependencies(spark, data_dir):
+    """Report the dependencies among the clean columns, and write the rows that break them."""
+    found, breaking = dependencies.column_dependencies(_clean(spark, data_dir), list(cleaning.BUSINESS_COLUMNS))
+    breaking.write.parquet(f"{run_folder(spark, 'dependencies')}/breaking_rows")
+    return found
+
+
 def export_lateness(spark, data_dir):
     return quality.export_lateness(_clean(spark, data_dir))
 
@@ -288,6 +296,11 @@ def product_sales_trend(spark, data_dir):
                                        _t(spark, data_dir, "wh_dim_date"))
 
 
+def unusual_product_months(spark, data_dir):
+    return metrics.unusual_product_months(_t(spark, data_dir, "wh_fact_sales"), _t(spark, data_dir, "wh_dim_product"),
+                                          _t(spark, data_dir, "wh_dim_date"))
+
+
 def receivables_history(spark, data_dir):
     return receivables.receivables_history(_export(spark, data_dir))
 

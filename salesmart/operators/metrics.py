@@ -86,17 +86,22 @@ def vw_top_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()))
 
 
+def product_months(facts: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Units and revenue of each stored product in each calendar month in which it was sold."""
+    daily = facts.where(F.col("product_id").isNotNull() & F.col("date_id").isNotNull()).groupBy("product_id", "date_id").agg(
+        F.sum("qty").alias("_units"), F.sum("total").alias("_revenue"))
+    return (daily.join(dates.select("date_id", "year", "month"), "date_id").groupBy("product_id", "year", "month")
+            .agg(F.sum("_units").cast("bigint").alias("units"), F.sum("_revenue").cast(AMOUNT).alias("revenue"))
+            .join(products.select("product_id", "item_description"), "product_id"))
+
+
 def product_sales_trend(facts: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """Each stored product's months: units, revenue, the same month a year before, and its rank in the month.
 
     Ranks follow revenue descending (null last), ties by product id. They come from one global order, so a
     month with very many products isn't sorted in one task.
     """
-    daily = facts.where(F.col("product_id").isNotNull() & F.col("date_id").isNotNull()).groupBy("product_id", "date_id").agg(
-        F.sum("qty").alias("_units"), F.sum("total").alias("_revenue"))
-    monthly = (daily.join(dates.select("date_id", "year", "month"), "date_id").groupBy("product_id", "year", "month")
-               .agg(F.sum("_units").cast("bigint").alias("units"), F.sum("_revenue").cast(AMOUNT).alias("revenue"))
-               .join(products.select("product_id", "item_description"), "product_id"))
+    monthly = product_months(facts, products, dates)
     year_before = Window.partitionBy("product_id", "month").orderBy("year").rangeBetween(-1, -1)
     monthly = monthly.withColumn("revenue_year_before", F.first("revenue").over(year_before))
     order = [F.col("year"), F.col("month"), F.col("revenue").desc_nulls_last(), F.col("product_id")]
@@ -108,6 +113,30 @@ def product_sales_trend(facts: DataFrame, products: DataFrame, dates: DataFrame)
         (F.col("_place") - F.col("_first") + 1).alias("month_rank"))
 
 
+def unusual_product_months(facts: DataFrame, products: DataFrame, dates: DataFrame, times: float = 5) -> DataFrame:
+    """Months in which a product's revenue departs from its season by over ``times`` its typical deviation.
+
+    A month's season is the median share that it had in the product's other years; expected is the year's revenue
+    times that share. Years without revenue and products with a single year aren't judged. Months without sales
+    are. Result: product_id, year, month, revenue, expected and typical_deviation (the mean over all its months).
+    """
+    monthly = product_months(facts, products, dates).select("product_id", "year", "month", F.coalesce("revenue", F.lit(0)).alias("revenue"))
+    # A product has one row for each of its years, with the revenue of all twelve months.
+    by_month = [F.coalesce(F.sum(F.when(F.col("month") == m, F.col("revenue"))), F.lit(0)).cast(AMOUNT) for m in range(1, 13)]
+    years = (monthly.groupBy("product_id", "year").agg(F.sum("revenue").alias("in_year"), F.array(*by_month).alias("months"))
+             .where("in_year > 0").select("product_id", "year", F.col("in_year").cast("double").alias("in_year"), F.posexplode("months").alias("place", "revenue")))
+    share = F.col("revenue").cast("double") / F.col("in_year")
+    seasons = years.groupBy("product_id", "place").agg(F.collect_list(F.struct("year", "in_year", "revenue", share.alias("share"))).alias("years"))
+    judged = seasons.where(F.size("years") > 1).select("product_id", "place", "years", F.inline("years"))
+    others = F.array_sort(F.transform(F.filter("years", lambda y: y.year != F.col("year")), lambda y: y.share))
+    middle = lambda offset: F.get("others", F.floor((F.size("others") - offset) / 2).cast("int"))
+    expected = judged.withColumn("others", others).select(
+        "product_id", "year", (F.col("place") + 1).alias("month"), "revenue", (F.col("in_year") * (middle(1) + middle(0)) / 2).alias("expected"))
+    away = F.abs(F.col("revenue").cast("double") - F.col("expected"))
+    return (expected.withColumn("typical_deviation", F.avg(away).over(Window.partitionBy("product_id")))
+            .where((away >= 0.01) & (away > times * F.col("typical_deviation"))))
+
+
 def _check_k(k: int) -> int:
     if k is None or int(k) < 0:
         raise ValueError(f"the number of rows must be zero or more, got {k}")
