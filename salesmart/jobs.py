@@ -169,6 +169,17 @@ def parse_failure_report(spark, data_dir):
     return quality.parse_failure_report(_export(spark, data_dir))
 
 
+def quarantine_export_lines(spark, data_dir):
+    """Write the lines that the stores should correct and resend to a quarantine table, and read it back."""
+    found = quality.lines_to_correct(_export(spark, data_dir))
+    rest = [c for c in found.columns if c not in cleaning.SOURCE_COLUMNS]
+    return stage(found.select(*cleaning.SOURCE_COLUMNS, *rest), "quarantine")
+
+
+def missing_invoice_numbers(spark, data_dir):
+    return quality.missing_invoice_numbers(_export(spark, data_dir), _t(spark, data_dir, "wh_fact_sales"))
+
+
 def duplicate_invoice_report(spark, data_dir):
     return quality.duplicate_invoice_report(_export(spark, data_dir))
 
@@ -427,6 +438,12 @@ def merge_export_into_warehouse(spark, data_dir):
     return revisions.merge_export(_export(spark, data_dir), wh, _warehouse(spark, "merged"))
 
 
+def refresh_dashboard(spark, data_dir):
+    """Merge the export into the stored warehouse, repair the result, and produce the dashboard's records from it."""
+    return revisions.refresh_dashboard(_export(spark, data_dir), _stored_warehouse(spark, data_dir, "before_refresh"),
+                                       _warehouse(spark, "merging"), _warehouse(spark, "refreshed"), run_folder(spark, "dashboard"))
+
+
 def legacy_mode_comparison(spark, data_dir):
     return revisions.compare_legacy_rules(_export(spark, data_dir), run_folder(spark, "comparison"),
                                           _warehouse(spark, "legacy_rules"), _warehouse(spark, "corrected_rules"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
@@ -76,24 +76,44 @@ def approx_profile_columns(raw: DataFrame, relative_error: float = 0.01) -> Data
                  F.approx_count_distinct("value", relative_error).cast("double").alias("distinct_estimate")))
 
 
-def parse_failure_report(raw: DataFrame) -> DataFrame:
-    """Per typed column: values present after null-token mapping, and those cleaning cannot read."""
-    checks = {
+def unreadable_values() -> dict[str, Column]:
+    """For each typed column, whether a value is there after null-token mapping that cleaning can't read."""
+    fails = {
         "issue_date": normalize_date("issue_date").isNull(),
         "qty": ~is_decimal_text(strip(null_token("qty"))),
         "unit_price": parse_money("unit_price").isNull(),
         "total": parse_money("total").isNull(),
     }
+    return {c: null_token(c).isNotNull() & failed for c, failed in fails.items()}
+
+
+def parse_failure_report(raw: DataFrame) -> DataFrame:
+    """Per typed column: values present after null-token mapping, and those cleaning cannot read."""
+    checks = unreadable_values()
     aggs = []
     for c, fails in checks.items():
-        present = null_token(c).isNotNull()
-        aggs += [F.count_if(present).alias(f"{c}__p"), F.count_if(present & fails).alias(f"{c}__f")]
+        aggs += [F.count_if(null_token(c).isNotNull()).alias(f"{c}__p"), F.count_if(fails).alias(f"{c}__f")]
     stats = raw.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__p").alias("present"), F.col(f"{c}__f").alias("failed"))
             for c in checks]
     return stats.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
+def lines_to_correct(raw: DataFrame) -> DataFrame:
+    """The export lines without a usable invoice, raw as they came, with ``reason`` and ``unreadable_columns``.
+
+    The reason is 'empty' if no business column has a value, 'header' if each holds its own name, and
+    'unreadable' if a date, quantity, price or total is there but can't be read; these columns are then named.
+    """
+    every = lambda tests: reduce(lambda a, b: a & b, tests)
+    empty = every(null_token(c).isNull() for c in BUSINESS_COLUMNS)
+    header = every(F.col(c).eqNullSafe(F.lit(c)) for c in BUSINESS_COLUMNS)
+    names = F.concat_ws(",", *(F.when(fails, F.lit(c)) for c, fails in unreadable_values().items()))
+    reason = F.when(empty, "empty").when(header, "header").when(F.col("unreadable_columns") != "", "unreadable")
+    return (raw.withColumn("unreadable_columns", names).withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select(*raw.columns, "reason", F.when(F.col("unreadable_columns") != "", F.col("unreadable_columns")).alias("unreadable_columns")))
+
+
 def duplicate_invoice_report(raw: DataFrame, order=SOURCE_ORDER) -> DataFrame:
     """Invoice ids on two or more lines: line count, distinct variants, and the line keep-last keeps."""
     df = raw.withColumn("invoice_id", null_token("invoice_id")).where(F.col("invoice_id").isNotNull())
@@ -106,6 +126,27 @@ def duplicate_invoice_report(raw: DataFrame, order=SOURCE_ORDER) -> DataFrame:
                     F.col("_last.line_no").alias("kept_line")))
 
 
+def missing_invoice_numbers(*invoice_ids: DataFrame, block: int = 100_000) -> DataFrame:
+    """Runs of invoice numbers that no given table has: point_of_sale, first_missing, last_missing, missing.
+
+    Each table has a column invoice_id. Ids count without outer white space and in upper case, and only in the
+    shape of a letter A or B, four digits of the point of sale, a hyphen, and eight digits. Numbers run on
+    whatever the letter. Neighbours are looked for in blocks of ``block`` numbers and then between the blocks,
+    so no task gets all numbers of a large point of sale.
+    """
+    ids = reduce(DataFrame.union, (t.select("invoice_id") for t in invoice_ids)).select(F.upper(strip("invoice_id")).alias("id"))
+    numbers = (ids.where(F.col("id").rlike(r"^[AB][0-9]{4}-[0-9]{8}\z"))
+               .select(F.substring("id", 2, 4).alias("point_of_sale"), F.substring("id", 7, 8).cast("bigint").alias("number")).distinct()
+               .withColumn("block", F.floor(F.col("number") / block)))
+    numbers = stage(numbers, "invoice_numbers")
+    gap = lambda before, number: [(before + 1).alias("first_missing"), (number - 1).alias("last_missing"), (number - before - 1).alias("missing")]
+    inside = numbers.withColumn("before", F.lag("number").over(Window.partitionBy("point_of_sale", "block").orderBy("number")))
+    ends = (numbers.groupBy("point_of_sale", "block").agg(F.min("number").alias("number"), F.max("number").alias("last"))
+            .withColumn("before", F.lag("last").over(Window.partitionBy("point_of_sale").orderBy("block"))))
+    both = inside.select("point_of_sale", "before", "number").unionByName(ends.select("point_of_sale", "before", "number"))
+    return both.where("number - before > 1").select("point_of_sale", *gap(F.col("before"), F.col("number")))
+
+
 def first_in_invoice_order(value: str, order=SOURCE_ORDER) -> Column:
     """Aggregate: the ``value`` of the group's first row in invoice order (null ids last)."""
     key = [F.col("invoice_id").isNull(), F.col("invoice_id")] + [F.col(c) for c in order]

@@ -43,10 +43,11 @@ def _scalar(df: DataFrame, expr: Column) -> int:
     return int(df.agg(F.coalesce(expr, F.lit(0)).alias("v")).first()["v"])
 
 
-def export_mark(export: DataFrame) -> str:
-    """A text that is the same for the same lines in any order."""
+def export_mark(export: DataFrame, **rules) -> str:
+    """A text that is the same for the same lines in any order, followed by the rules they are loaded under."""
     line = F.pmod(F.xxhash64(*export.columns), F.lit(1 << 40)).cast("decimal(38,0)")
-    return "/".join(str(v) for v in export.agg(F.count(F.lit(1)), F.sum(line)).first())
+    lines = "/".join(str(v) for v in export.agg(F.count(F.lit(1)), F.sum(line)).first())
+    return f"{lines} {', '.join(f'{name}={value}' for name, value in rules.items())}"
 
 
 def plan_load(positioned: DataFrame, warehouse: Warehouse, skip_existing: bool = False,
@@ -132,10 +133,16 @@ def load_rows(positioned: DataFrame, warehouse: Warehouse, mark: str, skip_exist
 
 
 def finish_stopped_load(warehouse: Warehouse, mark: str) -> DataFrame | None:
-    """Finish a load that stopped half-way, if there is one; returns its facts if it was of the same export."""
+    """Finish a load that stopped half-way, if there is one; returns its facts if it was of the same export.
+
+    If it loaded the same export under other rules, this is an error: the rows would not be those asked for.
+    """
     journal = LoadJournal(warehouse)
     if (left := journal.unfinished()) is None:
         return None
+    (lines, _, rules), (asked_lines, _, asked_rules) = left[1].partition(" "), mark.partition(" ")
+    if lines == asked_lines and rules != asked_rules:
+        raise ValueError(f"a stopped load of this export used other rules ({rules}); repeat it with those to finish it")
     facts = journal.apply(left[0], again=True)
     return facts if left[1] == mark else None
 
@@ -150,7 +157,7 @@ def incremental_load(export: DataFrame, warehouse: Warehouse, skip_existing: boo
     first; if it was of this same export, that is all there is to do.
     """
     warehouse.create()
-    mark = export_mark(export)
+    mark = export_mark(export, swap_year_first=swap_year_first, collapse_null_keys=collapse_null_keys)
     if (facts := finish_stopped_load(warehouse, mark)) is not None:
         return facts
     clean = clean_sales(export, swap_year_first=swap_year_first, collapse_null_keys=collapse_null_keys)
@@ -184,7 +191,7 @@ def clean_and_load(export: DataFrame, clean_path: str, warehouse: Warehouse, swa
     positioned = with_invoice_position(clean)
     write_clean_csv(positioned, clean_path)
     warehouse.create()
-    mark = export_mark(export)
+    mark = export_mark(export, swap_year_first=swap_year_first, collapse_null_keys=collapse_null_keys)
     if finish_stopped_load(warehouse, mark) is None:
         load_rows(positioned, warehouse, mark)
 
@@ -228,7 +235,7 @@ def load_batches_in_order(export: DataFrame, warehouse: Warehouse,
     order = [F.col("batch_day").asc()] + invoice_order()
     positioned = number_rows(stage(clean, "clean_batches"), order, "position")
     warehouse.create()
-    facts = load_rows(positioned, warehouse, export_mark(export), carry=("batch_day",))
+    facts = load_rows(positioned, warehouse, export_mark(export, by_batch=True), carry=("batch_day",))
     facts.select("sale_id", "batch_day").write.mode("append").parquet(f"{warehouse.location}/batch_of_fact_sales")
     for table, key in list(TABLE_KEYS.items())[:3]:
         days = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("batch_day").alias("batch_day"))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import clean_sales
 from salesmart.operators.ordering import number_rows
+from salesmart.operators.repair import repair_star
 from salesmart.operators.star import FACT_COLUMNS, with_invoice_position
+from salesmart.plans.dashboard import dashboard_metrics
 from salesmart.plans.loads import clean_and_load, plan_load
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import stage
@@ -60,6 +62,21 @@ def merge_export(export: DataFrame, warehouse: Warehouse, target: Warehouse) ->
     return merged.select(*FACT_COLUMNS, "change")
 
 
+def refresh_dashboard(export: DataFrame, warehouse: Warehouse, merged: Warehouse, target: Warehouse, folder: str) -> DataFrame:
+    """From a new export to current dashboard records: merge it, repair the result, and compute the metrics.
+
+    ``merged`` and ``target`` are new and empty; the repaired tables go to ``target`` and the records to ``folder``.
+    Nothing that readers use now is written to, so a run that stops changes nothing for them.
+    """
+    merge_export(export, warehouse, merged)
+    names = ("fact_sales", "dim_customer", "dim_product", "dim_date")
+    repaired = repair_star(*(merged.table(name) for name in names))
+    target.create()
+    for name in names:
+        target.append(name, repaired[name])
+    return dashboard_metrics(target.table("fact_sales"), target.table("dim_date"), target.table("dim_customer"), folder)
+
+
 def compare_legacy_rules(export: DataFrame, folder: str, legacy: Warehouse, corrected: Warehouse) -> DataFrame:
     """Load an export into two empty warehouses, under the old tool's rules and the corrected ones.
 

@@ -103,6 +103,18 @@ def test_a_load_stopped_within_any_append_ends_as_one_run(spark, small_export, o
     assert facts.count() == len(one_run["fact_sales"])
 
 
+def test_a_stopped_load_is_not_finished_under_other_rules(spark, small_export, one_run):
+    plain = new_warehouse(spark)
+    stopped = StoppingWarehouse(spark, plain.location, database=plain.database)
+    stopped.stop_at = "fact_sales"
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.incremental_load(small_export, stopped)
+    with pytest.raises(ValueError, match="swap_year_first=False"):
+        loads.incremental_load(small_export, stopped, swap_year_first=True)
+    loads.incremental_load(small_export, stopped)
+    assert contents(stopped) == one_run
+
+
 def test_another_export_after_a_stop_is_loaded_as_well(spark, small_export, one_run):
     plain = new_warehouse(spark)
     stopped = StoppingWarehouse(spark, plain.location, database=plain.database)

@@ -24,6 +24,18 @@ TRICKY = [
 ]
 
 
+def test_csv_columns_are_found_wherever_they_stand(spark):
+    """Two files made up for the test: one with few columns, one whose last expected column is the 90th."""
+    folder = tempfile.mkdtemp(prefix="salesmart-csv-")
+    others = [f"x{k}" for k in range(88)]
+    with open(f"{folder}/wide.csv", "w") as f:
+        f.write(",".join(["status", *others, "invoice_id"]) + "\n" + ",".join(["paid", *others, '"A,1"']) + "\npaid\n")
+    with open(f"{folder}/narrow.csv", "w") as f:
+        f.write("invoice_id\nB1\n")
+    got = csv_scan(spark, folder).orderBy("src_file", "src_row").collect()
+    assert [(r["invoice_id"], r["status"], r["src_row"], r["qty"]) for r in got] == [("B1", None, 1, None), ("A,1", "paid", 1, None), (None, "paid", 2, None)]
+
+
 def test_csv_scan_reads_text_with_positions(spark):
     folder = tempfile.mkdtemp(prefix="salesmart-csv-")
     df = spark.createDataFrame(TRICKY, ", ".join(f"{c} string" for c in BUSINESS_COLUMNS))
