@@ -219,3 +219,23 @@ def revenue_trend_labels(facts: DataFrame, dates: DataFrame) -> DataFrame:
             .select("year", "month", month_label("year", "month").alias("label"), "total",
                     currency_label("total").alias("total_text"))
             .orderBy("year", "month"))
+
+
+UNUSUAL_PRODUCT_MONTHS_SQL = """
+WITH sold AS (
+  SELECT product_id, year, month, sum(coalesce(total, 0)) AS revenue
+  FROM wh_fact_sales JOIN wh_dim_date USING (date_id)
+  WHERE product_id IN (SELECT product_id FROM wh_dim_product) GROUP BY ALL),
+years AS (SELECT product_id, year, sum(revenue) AS in_year FROM sold GROUP BY ALL HAVING sum(revenue) > 0),
+judged AS (
+  SELECT y.product_id, y.year, CAST(m AS INT) AS month, in_year, coalesce(revenue, 0) AS revenue,
+         CAST(coalesce(revenue, 0) AS DOUBLE) / in_year AS share
+  FROM years y CROSS JOIN range(1, 13) AS months(m)
+  LEFT JOIN sold s ON s.product_id = y.product_id AND s.year = y.year AND s.month = m),
+expected AS (
+  SELECT a.product_id, a.year, a.month, a.revenue, a.in_year * median(b.share) AS expected
+  FROM judged a JOIN judged b ON a.product_id = b.product_id AND a.month = b.month AND a.year <> b.year
+  GROUP BY a.product_id, a.year, a.month, a.revenue, a.in_year),
+typical AS (SELECT *, avg(abs(revenue - expected)) OVER (PARTITION BY product_id) AS typical_deviation FROM expected)
+SELECT * FROM typical WHERE abs(revenue - expected) >= 0.01 AND abs(revenue - expected) > 5 * typical_deviation
+"""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, TimestampType
 
 from salesmart.functions.dates import normalize_date
 from salesmart.functions.numbers import INTEGER_NUMBER, is_decimal_text, parse_money
-from salesmart.functions.text import NULL_TOKENS, null_token, strip
+from salesmart.functions.text import NULL_TOKENS, WHITE_SPACE, null_token, strip
 from salesmart.operators.cleaning import BUSINESS_COLUMNS, SOURCE_ORDER, map_null_tokens
 from salesmart.session import stage
 
@@ -365,3 +365,14 @@ PROFILE_COLUMNS_SQL = " UNION ALL ".join(
      for c in (*BUSINESS_COLUMNS, "export_file")]
     + [f"SELECT '{c}', COUNT(*) FILTER (WHERE {c} IS NULL), COUNT(DISTINCT {c}) FROM invoice_export"
        for c in ("exported_at", "line_no")])
+
+MISSING_INVOICE_NUMBERS_SQL = f"""
+WITH ids AS (SELECT invoice_id FROM invoice_export UNION ALL SELECT invoice_id FROM wh_fact_sales),
+shaped AS (SELECT upper(trim(invoice_id, '{WHITE_SPACE}')) AS id FROM ids),
+numbers AS (
+  SELECT DISTINCT substr(id, 2, 4) AS point_of_sale, CAST(substr(id, 7) AS BIGINT) AS number
+  FROM shaped WHERE regexp_full_match(id, '[AB][0-9]{{4}}-[0-9]{{8}}')),
+neighbours AS (SELECT *, lag(number) OVER (PARTITION BY point_of_sale ORDER BY number) AS before FROM numbers)
+SELECT point_of_sale, before + 1 AS first_missing, number - 1 AS last_missing, number - before - 1 AS missing
+FROM neighbours WHERE number - before > 1
+"""

@@ -87,3 +87,21 @@ def test_product_keys_of_staple_and_rare_products(spark, monkeypatch, heavy):
     products = spark.createDataFrame([("pan", 4), ("sal", 5), ("unknown", 6)], "item_description string, product_id long")
     found = star.with_product_key(clean, products)
     assert [r["product_id"] for r in sorted(found.collect())] == [4] * 6 + [5, 6, None, None]
+
+
+def test_lines_to_correct(spark):
+    names = ["invoice_id", "issue_date", "customer_id", "customer_name", "item_description", "qty", "unit_price", "total", "status"]
+    export = spark.createDataFrame([
+        ("A1", "2024-01-05", "C1", "ana", "pan", "1", "2", "2", "paid", "f", 2), ("A2", "sin fecha", "C1", "ana", "pan", "x", "2", "N/A", "paid", "f", 3),
+        ("N/A", None, "", None, "nan", None, None, None, None, "f", 4), (*names, "f", 1), (*names[:8], "paid", "f", 5)], EXPORT)
+    found = {r["line_no"]: (r["reason"], r["unreadable_columns"]) for r in quality.lines_to_correct(export).collect()}
+    every = "issue_date,qty,unit_price,total"
+    assert found == {3: ("unreadable", "issue_date,qty"), 4: ("empty", None), 1: ("header", every), 5: ("unreadable", every)}
+
+
+def test_missing_numbers_run_on_over_blocks_and_letters(spark):
+    ids = ["A0001-00000001", " b0001-00000002 ", "A0001-00000005", "A0001-00000012", "A0001-00000012", "B0002-00000003", "X0001-00000007", "A0001-7", None]
+    table = lambda some: spark.createDataFrame([(i,) for i in some], "invoice_id string")
+    for block in (1, 4, 100):
+        found = quality.missing_invoice_numbers(table(ids[:4]), table(ids[4:]), block=block)
+        assert rows(found) == [("0001", 3, 4, 2), ("0001", 6, 11, 6)]

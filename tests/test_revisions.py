@@ -1,6 +1,7 @@
 """Merged exports, repaired tables, linked customers, unpaid history and product trends on small tables."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 import uuid
@@ -54,6 +55,25 @@ def test_merge_revises_stored_invoices(spark):
     assert rows_of(again.where("change <> 'kept'"), "sale_id", "invoice_id", "change") == [(10, None, "added")]
 
 
+def test_a_refreshed_dashboard_counts_every_invoice_once(spark, sf001):
+    wh, merged, target = (new_warehouse(spark) for _ in range(3))
+    wh.create()
+    for table in ("dim_customer", "dim_product", "dim_date", "fact_sales"):
+        wh.append(table, spark.read.parquet(f"{sf001}/wh_{table}.parquet"))
+    export = spark.read.parquet(f"{sf001}/invoice_export.parquet")
+    folder = tempfile.mkdtemp(prefix="salesmart-dashboard-")
+    records = revisions.refresh_dashboard(export, wh, merged, target, folder)
+    facts = target.table("fact_sales")
+    named = facts.where("invoice_id IS NOT NULL")
+    assert named.count() == named.select("invoice_id").distinct().count()
+    assert quality.foreign_key_check(facts, *(target.table(t) for t in ("dim_customer", "dim_product", "dim_date"))).count() == 0
+    months = [json.loads(r["record"], parse_float=D) for r in records.where("metric = 'sales_by_month'").collect()]
+    assert sum(m["total"] for m in months) == facts.where("date_id IS NOT NULL").agg(F.sum("total")).first()[0]
+    assert spark.read.text(folder).count() == records.count()
+    clean = clean_sales(export).where("invoice_id IS NOT NULL").select("invoice_id", "total")
+    assert clean.exceptAll(named.select("invoice_id", "total")).count() == 0
+
+
 def test_repair_leaves_nothing_to_repair(spark):
     facts = spark.createDataFrame([
         (1, "A", "C1", 1, 20240101, 1, D("5.00"), "paid"), (2, "A", "C1", 3, 20240230, 1, D("6.00"), "paid"),

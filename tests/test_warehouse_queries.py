@@ -28,6 +28,8 @@ CASES = [
     (jobs.derive_customer_id, rules.DERIVE_CUSTOMER_ID_SQL, False),
     (jobs.normalize_text, rules.NORMALIZE_TEXT_SQL, False),
     (jobs.coerce_quantity, rules.COERCE_QUANTITY_SQL, False),
+    (jobs.missing_invoice_numbers, quality.MISSING_INVOICE_NUMBERS_SQL, False),
+    (jobs.unusual_product_months, metrics.UNUSUAL_PRODUCT_MONTHS_SQL, False),
 ]
 
 
