@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from salesmart.llm.batches import slices
+from salesmart.llm.batches import forget_older_half, slices
 
 #: Splits text into words before merging: contractions, letters, digits, other signs, white space.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -37,7 +37,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 PLAIN_WORDS = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
 NOT_PLAIN = re.compile("[\x1c-\x1f%s\U00010000-\U0010ffff]" % "".join(
     c for c in map(chr, range(0x80, 0x10000)) if unicodedata.category(c) in ("Nl", "No")))
-#: Words whose ids a worker remembers; it starts afresh when there are more.
+#: Words whose ids a worker remembers; it forgets the older half when there are more.
 CACHED_WORDS = 1 << 19
 _ID_BITS = 24
 
@@ -173,21 +173,15 @@ class Encoder(dict):
         self.bpe = bpe
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > self.PART:
-            return b"".join(np.array(ids, np.int32).tobytes() for ids in self._stream(word))
-        data = word.encode()
-        packed = array("i", self.bpe.merge(data)).tobytes()
+        transducer, packed = WordTransducer(self.bpe), array("i")
+        for start in range(0, len(word), self.PART):
+            packed.extend(transducer.feed(word[start:start + self.PART].encode()))
+        packed.extend(transducer.finish())
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
-
-    def _stream(self, word: str) -> Iterator[list[int]]:
-        transducer = WordTransducer(self.bpe)
-        for start in range(0, len(word), self.PART):
-            yield transducer.feed(word[start:start + self.PART].encode())
-        yield transducer.finish()
+                forget_older_half(self)
+            self[word] = packed.tobytes()
+        return packed.tobytes()
 
     def encode(self, text: str) -> Iterator[np.ndarray]:
         """The token ids of a text, as arrays that follow one another."""

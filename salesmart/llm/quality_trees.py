@@ -175,13 +175,22 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit_on(measured: DataFrame, labels: DataFrame, label: str = "quality") -> Trees:
-    """Fit a model to the labelled documents of ``measured`` (doc_id, statistics) that aren't held out.
+def chosen_labels(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
+    """(doc_id, label) of the labelled documents to learn from: all that aren't held out, or somewhat over SAMPLE.
 
-    Beyond SAMPLE of them, those with the smallest hashes of their ids are taken. Null labels don't count.
+    If there are more, those with the smallest hashes of their ids stay. They are counted first, so
+    that tasks pick by a limit for the hash, and what they pick together doesn't grow with their number.
     """
-    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
-    rows = (measured.where(~held_out()).join(known, "doc_id").select("doc_id", "statistics", "label")
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col(label).cast("int").alias("label"))
+    count = docs.select("doc_id").where(~held_out()).join(known, "doc_id").count()
+    if count > 1.2 * SAMPLE:
+        known = known.where(F.xxhash64("doc_id") < int((1.2 * SAMPLE / count - 0.5) * 2**64))
+    return stage(known.where(~held_out()), "chosen_labels")
+
+
+def fit_on(measured: DataFrame, chosen: DataFrame) -> Trees:
+    """Fit a model to the documents of ``measured`` (doc_id, statistics) with ``chosen_labels``, at most SAMPLE of them."""
+    rows = (measured.join(F.broadcast(chosen), "doc_id").select("doc_id", "statistics", "label")
             .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE).collect())
     return fit(np.array([r["statistics"] for r in rows]).reshape(-1, len(NAMES)), np.array([r["label"] for r in rows], np.int64))
 
@@ -193,7 +202,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     others. Repeated ids give repeated rows; a row without an id is never learnt from.
     """
     measured = stage(with_statistics(docs.select("doc_id", "text")), "statistics")
-    model = docs.sparkSession.sparkContext.broadcast(fit_on(measured, labels))
+    model = docs.sparkSession.sparkContext.broadcast(fit_on(measured, chosen_labels(measured, labels)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,8 +216,9 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """The documents with a score of ``least`` or more, with all their columns."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    model = docs.sparkSession.sparkContext.broadcast(fit_on(with_statistics(labelled), labels))
+    chosen = chosen_labels(docs, labels)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    model = docs.sparkSession.sparkContext.broadcast(fit_on(with_statistics(labelled), chosen))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

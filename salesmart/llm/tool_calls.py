@@ -12,34 +12,43 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from decimal import Decimal
+from fractions import Fraction
 from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.session import stage
 
 _KINDS = {"object": dict, "array": list, "string": str, "boolean": bool, "integer": int, "number": (int, float), "null": type(None)}
-_NUMBER_LIMITS = {"minimum": Decimal.__lt__, "maximum": Decimal.__gt__, "exclusiveMinimum": Decimal.__le__, "exclusiveMaximum": Decimal.__ge__,
+_NUMBER_LIMITS = {"minimum": Fraction.__lt__, "maximum": Fraction.__gt__, "exclusiveMinimum": Fraction.__le__, "exclusiveMaximum": Fraction.__ge__,
                   "multipleOf": lambda value, step: value % step != 0}
 _CHECKED = {"type", "enum", "const", "$ref", "allOf", "anyOf", "oneOf", "not", *_NUMBER_LIMITS, "minLength", "maxLength", "pattern", "minItems", "maxItems",
             "uniqueItems", "items", "minProperties", "maxProperties", "properties", "patternProperties", "required", "additionalProperties"}
+_is_number = lambda v: isinstance(v, (int, float)) and not isinstance(v, bool)
+_is_list_of = lambda kind: lambda v: isinstance(v, list) and all(isinstance(x, kind) for x in v)
+#: What the values of keywords must be.
+_VALUES = {
+    **dict.fromkeys(["minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"], _is_number), "multipleOf": lambda v: _is_number(v) and v > 0,
+    **dict.fromkeys(["minLength", "maxLength", "minItems", "maxItems", "minProperties", "maxProperties"], lambda v: _is_number(v) and v >= 0 and v == int(v)),
+    **dict.fromkeys(["allOf", "anyOf", "oneOf"], _is_list_of((dict, bool))), "enum": _is_list_of(object), "required": _is_list_of(str),
+    **dict.fromkeys(["properties", "patternProperties", "$defs", "definitions"], lambda v: isinstance(v, dict)), "uniqueItems": lambda v: isinstance(v, bool),
+    "pattern": lambda v: isinstance(v, str), "$ref": lambda v: isinstance(v, str)}
 #: Keywords that restrict nothing.
 _NOTES = {"title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "format", "$schema", "$comment", "$defs", "definitions"}
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys and no white space, so that equal values have equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no white space, so that equal values have equal texts; 1.0 is written as 1.
 
-
-def _plain(value: object) -> str:
-    """A text that is equal for values that JSON Schema holds to be equal, such as 1 and 1.0."""
+    A value that JSON or UTF-8 has no text for, such as half a surrogate pair, is a ValueError.
+    """
     whole = lambda v: int(v) if isinstance(v, float) and v.is_integer() else [*map(whole, v)] if isinstance(v, list) else (
         {k: whole(x) for k, x in v.items()} if isinstance(v, dict) else v)
-    return canonical(whole(value))
+    text = json.dumps(whole(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode()
+    return text
 
 
 def _target(root: object, pointer: str) -> object:
@@ -62,6 +71,8 @@ def unsupported(schema: object, root: object = None) -> str | None:
     for name, part in schema.items():
         if name not in _CHECKED | _NOTES:
             return name
+        if name in _VALUES and not _VALUES[name](part):
+            return f"{name} {part}"
         try:
             if name == "$ref":
                 _target(root, part)
@@ -96,9 +107,9 @@ def schema_error(value: object, schema: dict | bool, at: str = "arguments", root
     if kinds and not any(map(fits, kinds)):
         return f"{at} is not of type {' or '.join(kinds)}"
     known_whole = not references(value)
-    if known_whole and "enum" in schema and _plain(value) not in map(_plain, schema["enum"]):
+    if known_whole and "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         return f"{at} is not one of the allowed values"
-    if known_whole and "const" in schema and _plain(value) != _plain(schema["const"]):
+    if known_whole and "const" in schema and canonical(value) != canonical(schema["const"]):
         return f"{at} is not the allowed value"
     if "$ref" in schema and (error := schema_error(value, _target(root, schema["$ref"]), at, root)):
         return error
@@ -113,9 +124,9 @@ def schema_error(value: object, schema: dict | bool, at: str = "arguments", root
     if "not" in schema and known_whole and schema_error(value, schema["not"], at, root) is None:
         return f"{at} has a form that is not allowed"
     if isinstance(value, (int, float)) and not isinstance(value, bool):
-        exact = Decimal(str(value))
+        exact = Fraction(str(value))
         for name, breaks in _NUMBER_LIMITS.items():
-            if name in schema and breaks(exact, Decimal(str(schema[name]))):
+            if name in schema and breaks(exact, Fraction(str(schema[name]))):
                 return f"{at} breaks {name} {schema[name]}"
     for kind, least, most in ((str, "minLength", "maxLength"), (list, "minItems", "maxItems"), (dict, "minProperties", "maxProperties")):
         if isinstance(value, kind):
@@ -138,7 +149,7 @@ def schema_error(value: object, schema: dict | bool, at: str = "arguments", root
                 if error := schema_error(value[name], part, f"{at}.{name}", root):
                     return error
     if isinstance(value, list):
-        if schema.get("uniqueItems") and known_whole and len({*map(_plain, value)}) < len(value):
+        if schema.get("uniqueItems") and known_whole and len({*map(canonical, value)}) < len(value):
             return f"{at} has equal items"
         for k, item in enumerate(value):
             if error := schema_error(item, schema.get("items", True), f"{at}[{k}]", root):
@@ -173,11 +184,20 @@ def _checked(arguments: str | None, schema: str | None) -> tuple[str | None, str
         return None, "arguments are not valid JSON", []
 
 
+def _safely_checked(arguments: str | None, schema: str | None) -> tuple[str | None, str | None, list[str]]:
+    """As _checked; a fault that it doesn't foresee is an error of this call and not the job's end."""
+    try:
+        found, error, needs = _checked(arguments, schema)
+    except Exception as fault:
+        return None, f"arguments can't be checked: {type(fault).__name__}", []
+    return found, error and error.encode("utf-8", "replace").decode(), needs
+
+
 def check_arguments(calls: DataFrame) -> DataFrame:
     """Replace arguments and schema (both JSON) by arguments in canonical form, error and needs."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [_checked(*pair) for pair in zip(frame.pop("arguments"), frame.pop("schema"))]
+            found = [_safely_checked(*pair) for pair in zip(frame.pop("arguments"), frame.pop("schema"))]
             yield frame.assign(**{name: pd.Series([f[k] for f in found], dtype=object, index=frame.index) for k, name in enumerate(("arguments", "error", "needs"))})
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in calls.schema if f.name not in ("arguments", "schema"))
@@ -209,6 +229,19 @@ def run_steps(calls: DataFrame) -> DataFrame:
                     .select("conv_id", "call_id", "need", F.coalesce("need_step", "new_step").alias("need_step")), "needs")
 
 
+def _with_answers(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Add ``answer`` (turn, content) to each call: the first result under its identifier in a later turn."""
+    # Messages under an identifier are gone through from the last turn back; a call sees the result that came last before it.
+    rows = calls.withColumn("_message", F.struct(*calls.columns)).select("conv_id", "call_id", "turn", "_message", F.lit(None).alias("answer"))
+    found = results.where(F.col("call_id").isNotNull()).select(
+        "conv_id", "call_id", "turn", F.lit(None).alias("_message"), F.struct("turn", "content").alias("answer"))
+    back = (Window.partitionBy("conv_id", "call_id").orderBy(F.col("turn").desc(), F.col("_message").isNull(), F.col("answer").desc())
+            .rowsBetween(Window.unboundedPreceding, -1))
+    named = rows.where(F.col("call_id").isNotNull()).union(found).withColumn("answer", F.last("answer", ignorenulls=True).over(back))
+    unnamed = rows.where(F.col("call_id").isNull())
+    return named.where(F.col("_message").isNotNull()).union(unnamed).select("_message.*", "answer")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """Link calls to results, check arguments and give each call its step and canonical JSON.
 
@@ -216,7 +249,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     call_id, content. ``tools``: name, schema; both JSON texts. Other columns are dropped.
 
     Returns conv_id, turn, number, call_id, step, status, error and json, a row for each call and for each
-    result without one. status: linked; unanswered (no result); orphan (no such call, or no identifier); circular
+    result without one. status: linked; unanswered (no later result); orphan (no such call before it, or no identifier); circular
     (the call needs itself over others, so it has no step). The first result counts if there are several, and the
     first schema. Calls that share an identifier in a conversation get the same result and step.
     """
@@ -227,16 +260,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     known = checked.select("conv_id", "call_id").distinct()
     chained = checked.where(F.size("needs") > 0).select("conv_id", "call_id", F.explode("needs").alias("need"))
     chained = chained.join(known.withColumnRenamed("call_id", "need"), ["conv_id", "need"]).select("conv_id", "call_id", F.lit(True).alias("chained")).distinct()
-    answers = (results.where(F.col("call_id").isNotNull()).groupBy("conv_id", "call_id")
-               .agg(F.min(F.struct("turn", "content")).alias("answer")))
     by = ["conv_id", "call_id"]
-    linked = checked.join(answers, by, "left").join(steps, by, "left").join(chained, by, "left")
+    linked = _with_answers(checked, results).join(steps, by, "left").join(chained, by, "left")
     circular = F.col("chained").isNotNull() & F.col("later").isNull()
     linked = linked.select(
         "conv_id", "turn", "number", "call_id", F.when(~circular, F.coalesce("later", F.lit(0))).alias("step"),
         F.when(circular, "circular").when(F.col("answer").isNull(), "unanswered").otherwise("linked").alias("status"),
         "error", "name", "arguments", F.col("answer.content").alias("content"))
-    orphans = results.select("conv_id", "turn", "call_id", "content").join(known, by, "left_anti").select(
+    first = checked.groupBy(*by).agg(F.min(F.struct("turn")).alias("_called"))  # a message without a turn comes first
+    orphans = (results.select("conv_id", "turn", "call_id", "content").join(first, by, "left")
+               .where(F.coalesce(F.struct("turn") <= F.col("_called"), F.lit(True)))).select(
         "conv_id", "turn", F.lit(None).cast("int").alias("number"), "call_id", F.lit(None).cast("int").alias("step"),
         F.lit("orphan").alias("status"), F.lit(None).cast("string").alias("error"), F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("string").alias("arguments"), "content")

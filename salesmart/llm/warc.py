@@ -90,15 +90,25 @@ def parse_record(record: bytes) -> dict:
 
 
 def inflate(source) -> Iterator[bytes]:
-    """The content of a gzip file of one or many members, a chunk at a time."""
-    member = zlib.decompressobj(GZIP)
+    """The content of a gzip file of one or many members, a chunk at a time.
+
+    Zero bytes between and after members are padding. A member without its end is an error.
+    """
+    member = None
     while data := source.read(CHUNK):
         while data:
-            if member.eof:
+            if member is None:
+                if not (data := data.lstrip(b"\0")):
+                    break
                 member = zlib.decompressobj(GZIP)
             yield member.decompress(data, 4 * CHUNK)
             data = member.unconsumed_tail or member.unused_data
-    yield member.flush()
+            if member.eof:
+                member = None
+    if member is not None:
+        yield member.flush()
+        if not member.eof:
+            raise ValueError("the archive is cut off: its last gzip member has no end")
 
 
 def split_records(chunks: Iterable[bytes]) -> Iterator[bytes]:

@@ -209,6 +209,36 @@ def test_tool_calls(spark):
     assert next(r["json"] for r in linked if r["call_id"] == "a" and r["conv_id"] == "c") == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
 
 
+def test_odd_arguments_and_schemas_are_errors_of_their_call(spark):
+    """Calls made up for the test: half an emoji, huge numbers, broken schemas."""
+    check = lambda arguments, schema: tool_calls._safely_checked(arguments, json.dumps(schema))[1]
+    assert check('{"x": "\\ud83d"}', {}) == check('{"x": 1e999}', {}) == "arguments are not valid JSON"
+    assert check("1e30", {"multipleOf": 0.01}) is None and "breaks multipleOf" in check("0.005", {"multipleOf": 0.01})
+    for schema in ({"multipleOf": 0}, {"required": None}, {"enum": 3}, {"properties": []}, {"minLength": "a"}, {"anyOf": {}}, {"items": {"required": [1]}}):
+        assert "unsupported part" in check("{}", schema)
+    assert tool_calls.canonical({"b": 1.0, "a": [2.50, True]}) == '{"a":[2.5,true],"b":1}'
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_results_belong_to_the_call_before_them(spark, seed):
+    """Random calls and results against a search through each conversation."""
+    rng = np.random.default_rng(seed)
+    pick = lambda n: [("c%d" % rng.integers(0, 3), int(rng.integers(0, 9)), "i%d" % rng.integers(0, 4)) for _ in range(n)]
+    calls = sorted(set(pick(25)))
+    results = [(*r, f"r{k}") for k, r in enumerate(sorted(set(pick(25))))]
+    linked = tool_calls.link_tool_calls(
+        spark.createDataFrame([(c, t, 0, i, "none", None) for c, t, i in calls], "conv_id string, turn int, number int, call_id string, name string, arguments string"),
+        spark.createDataFrame(results, "conv_id string, turn int, call_id string, content string"),
+        spark.createDataFrame([], "name string, schema string")).collect()
+    found = sorted((r["conv_id"], r["turn"], r["call_id"], r["status"], json.loads(r["json"])["result"] or "") for r in linked)
+    want = []
+    for c, t, i in calls:
+        later = [(turn, content) for conv, turn, name, content in results if (conv, name) == (c, i) and turn > t]
+        want.append((c, t, i, "linked", min(later)[1]) if later else (c, t, i, "unanswered", ""))
+    want += [(c, t, i, "orphan", r) for c, t, i, r in results if not any((c, i) == (conv, name) and turn < t for conv, turn, name in calls)]
+    assert found == sorted(want)
+
+
 @pytest.mark.parametrize("schema,good,bad", [
     ({"minimum": 1, "exclusiveMaximum": 3}, [1, 2.5, "x"], [0, 3]), ({"multipleOf": 0.1}, [0.3], [0.35]), ({"pattern": "^a", "maxLength": 2}, ["ab", 5], ["b", "abc"]),
     ({"const": 1}, [1, 1.0], [True, 2]), ({"anyOf": [{"type": "string"}, {"minimum": 5}]}, ["x", 6], [4]), ({"oneOf": [{"minimum": 1}, {"minimum": 5}]}, [2], [0, 6]),
@@ -218,3 +248,28 @@ def test_schema_keywords(schema, good, bad):
     check = lambda value: tool_calls._checked(json.dumps(value), json.dumps(schema))[1]
     assert [check(v) for v in good] == [None] * len(good) and all(map(check, bad))
     assert "unsupported part: contains" in tool_calls._checked("[]", json.dumps({"items": {"contains": schema}}))[1]
+
+
+def test_cut_off_and_padded_archives():
+    records = [warc.build_record(str(k), None, b"x" * 50 * k, None, "2024-01-01T00:00:00Z") for k in range(3)]
+    members = []
+    for record in records:
+        gzip = zlib.compressobj(wbits=31)
+        members.append(gzip.compress(record) + gzip.flush())
+    read = lambda data: list(warc.split_records(warc.inflate(io.BytesIO(data))))
+    assert read(b"".join(members) + b"\0" * 700) == read(b"\0".join(members)) == records
+    whole = zlib.compressobj(wbits=31)
+    start = whole.compress(records[0]) + whole.flush(zlib.Z_FULL_FLUSH)  # ends after a whole record, but not the member
+    for data in (start, b"".join(members)[:-3]):
+        with pytest.raises(ValueError, match="cut off"):
+            read(data)
+
+
+def test_the_sample_to_learn_from_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(quality_trees, "SAMPLE", 300)
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    labels = ids.withColumn("quality", (ids.doc_id % 2).cast("int"))
+    chosen = quality_trees.chosen_labels(ids, labels)
+    assert 300 < chosen.count() < 420 and chosen.where(quality_trees.held_out()).count() == 0
+    first = labels.where(~quality_trees.held_out()).orderBy(F.xxhash64("doc_id")).limit(300).select("doc_id")
+    assert first.join(chosen, "doc_id", "left_anti").count() == 0
