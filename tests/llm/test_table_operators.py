@@ -170,6 +170,24 @@ def test_licence_notices(spark):
     assert found == {(1, 1, "MIT"), (2, 0, "MIT"), (6, 0, "GPL"), (6, 1, "CC")}
 
 
+def test_unseen_wordings_are_found(spark):
+    """Notices in wordings and forms that the classifier wasn't trained on."""
+    notices = {
+        "GPL": ["SPDX-License-Identifier: GPL-2.0-only", "Licensed under GPLv3", "This file is part of the tool and may be used under the GPL, version 2.",
+                "This library is free software under the GNU Lesser General Public License.", "You should have received a copy of the GNU General Public License"],
+        "BSD": ["BSD-2-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+        "MPL": ["Licensed under the Mozilla Public License 2.0", "The contents of this file are subject to the Mozilla Public License Version 1.1"],
+        "MIT": ["MIT License", "This software is provided under the MIT license.", "The code is free to use (MIT licence)."],
+        "Apache": ["Apache-2.0", "Made available under the Apache 2.0 license.", "The sources fall under the Apache License v2.0"],
+        "CC": ["CC BY-SA 3.0", "This article is distributed under the terms of the Creative Commons Attribution License", "Photos: CC BY 4.0 unless noted"]}
+    rows = [(k, text, family) for k, (family, text) in enumerate((f, t) for f, ts in notices.items() for t in ts)]
+    docs = spark.createDataFrame([(k, text) for k, text, _ in rows], "doc_id long, text string")
+    found = {r["doc_id"]: r["family"] for r in license_scan.scan_licenses(docs).collect()}
+    right = [found.get(k) == family for k, _, family in rows]
+    assert np.mean(right) >= 0.9, [rows[k] for k, fits in enumerate(right) if not fits]
+    assert license_scan.scan_licenses(docs.where("false")).collect() == []
+
+
 def test_notices_of_no_known_family_are_reported_as_unknown(spark):
     """Licences that the classifier wasn't trained on are among them; sentences that only talk about rights are none."""
     notices = ["All rights reserved.", "Copyright (c) 2021 Jane Doe", "© 2019 Example Press", "Released under the ISC License.",
