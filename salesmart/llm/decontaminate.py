@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.batches import slices, text_bytes
+from salesmart.session import stage
 
 WINDOW = 13
 #: Bytes of test items that are sent to the workers at a time; a larger set is searched in blocks.
@@ -217,6 +218,8 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     for block in range(blocks):
         some = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block)
         docs = _search(docs, sorted(tuple(r) for r in some.collect()), text, found)
+        if block + 1 < blocks:
+            docs = stage(docs, "passages")  # a worker holds one block of items at a time
     return docs
 
 
@@ -268,7 +271,8 @@ def _joined(one: dict, other: dict, starts: np.ndarray) -> dict:
     """The finds of two blocks of items in one text, whose words begin at ``starts``."""
     spans: list[dict] = []
     for span in sorted(one["spans"] + other["spans"], key=lambda s: s["start"]):
-        if spans and span["start"] <= spans[-1]["end"]:
+        # Spans become one if they overlap or no word stands between them.
+        if spans and np.searchsorted(starts, span["start"]) <= np.searchsorted(starts, spans[-1]["end"]):
             spans[-1]["end"] = max(spans[-1]["end"], span["end"])
         else:
             spans.append(dict(span))

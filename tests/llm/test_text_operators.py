@@ -124,6 +124,17 @@ def test_blocks_of_items_give_the_same_passages(spark, monkeypatch):
     assert [r["doc_id"] for r in decontaminate.keep_clean(docs, items).orderBy("doc_id").collect()] == [2, 3]
 
 
+def test_passages_side_by_side_are_one_span(spark, monkeypatch):
+    words = [f"w{k}" for k in range(28)]
+    items = spark.createDataFrame([(1, " ".join(words[:14])), (2, " ".join(words[14:]))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, ", ".join(words) + "!")], "doc_id long, text string")
+    whole = decontaminate.find_passages(docs, items).first()["passages"]
+    for size in (60, 100, 130):
+        monkeypatch.setattr(decontaminate, "ITEM_BYTES", size)
+        assert decontaminate.find_passages(docs, items).first()["passages"] == whole
+    assert whole["n_hit"] == 28 and whole["spans"] == [(0, len(", ".join(words)))]
+
+
 def brute_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
