@@ -7,6 +7,7 @@ from statistics import median
 import numpy as np
 import pytest
 
+from salesmart.operators import dependencies
 from salesmart.operators.dependencies import column_dependencies
 from salesmart.operators.metrics import unusual_product_months
 
@@ -53,6 +54,18 @@ def test_dependencies_equal_a_search_without_pruning(spark, seed):
     assert breaking.columns == ["determinant", "dependent", *NAMES]
 
 
+def test_counting_ends_for_candidates_that_have_failed(spark, monkeypatch):
+    counted = []
+    pairs = dependencies._pairs
+    monkeypatch.setattr(dependencies, "_pairs", lambda codes, candidates, *carried, **part: counted.append(set(candidates)) or pairs(codes, candidates, *carried, **part))
+    table = spark.createDataFrame([(f"c{i % 100}", f"n{i % 100}", f"{i}", f"{i * 7919 % 1009}") for i in range(2000)], "code string, name string, id string, note string")
+    found, _ = column_dependencies(table, ["code", "name", "id", "note"])
+    assert {(r["determinant"], r["dependent"]) for r in found.collect()} == {("code", "name"), ("name", "code")}
+    # No value of id comes twice, so nothing determines it; what determines no note is dropped after a part of the groups.
+    assert all(dependent != "id" for candidates in counted for _, dependent in candidates)
+    assert (("code",), "note") in counted[0] and (("code",), "note") not in counted[2] and (("code",), "name") in counted[2]
+
+
 def test_a_table_without_dependencies_or_rows(spark):
     table = spark.createDataFrame([("a", "b"), ("a", "c")], "x string, y string")
     for rows in (table, table.where("false")):
