@@ -17,9 +17,19 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import in_utc
 from salesmart.operators.cleaning import BUSINESS_COLUMNS, clean_columns, map_null_tokens
+from salesmart.session import settings
 from salesmart.sources.parts import Parts
 from salesmart.streaming.ingest import export_stream
 
+# Every invoice ever sent has a state. RocksDB keeps it on disk and within a fixed part of the memory. Checkpoints take
+# its files as they are, so a resumed stream needn't repeat the changes made since an older state.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 CHANGES = "day date, year int, month int, change decimal(28,2), invoices bigint"
 
 
@@ -99,4 +109,6 @@ def follow_revenue(spark: SparkSession, landing: str, path: str, checkpoint: str
         changes.write("changes", number, month_changes(batch))
 
     writer = invoices.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    with settings(spark, STATE_ON_DISK):
+        return writer.start()

@@ -109,3 +109,14 @@ def test_revenue_ends_equal_to_the_batch_result(spark, data_root):
     then = {(r["year"], r["month"]): r["total"] for r in monthly_totals(clean_sales(export.where(until))).collect() if r["total"]}
     last = found.revisions().where("day <= '2024-09-01'").groupBy("year", "month").agg(F.max_by("total", "day").alias("total"))
     assert {(r["year"], r["month"]): r["total"] for r in last.collect() if r["total"]} == then
+
+
+def test_the_state_of_invoices_is_kept_on_disk(spark, tmp_path):
+    line = ("A1", "2024-01-05", "C0000009", "ana", "pan", "1", "1", "5", "paid", "f1", datetime(2024, 3, 1), 2)  # made up for the test
+    spark.createDataFrame([line], EXPORT_SCHEMA).write.parquet(f"{tmp_path}/landing/first")
+    own = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = follow_revenue(spark, f"{tmp_path}/landing/*", f"{tmp_path}/revenue", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    measures = [name for progress in query.recentProgress for operator in progress["stateOperators"] for name in operator["customMetrics"]]
+    assert any(name.startswith("rocksdb") for name in measures)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == own
