@@ -72,7 +72,12 @@ def _read(t: Column, pattern: str, pivot: int) -> Column:
 def normalize_date(c: str | Column, swap_year_first: bool = False,
                    pivot: int = TWO_DIGIT_YEAR_PIVOT) -> Column:
     """The calendar date a raw invoice date text means, or null when no pattern reads it."""
-    t = prepare_date_text(c)
+    return read_date(prepare_date_text(c), swap_year_first, pivot)
+
+
+def read_date(text: str | Column, swap_year_first: bool = False, pivot: int = TWO_DIGIT_YEAR_PIVOT) -> Column:
+    """The calendar date a prepared date text means, or null."""
+    t = col_of(text)
     patterns = SWAP_YEAR_FIRST_PATTERNS if swap_year_first else DEFAULT_PATTERNS
     return F.coalesce(*[_read(t, p, pivot) for p in patterns])
 

@@ -37,14 +37,24 @@ def money_text(c: str | Column) -> Column:
 
 def parse_money(c: str | Column, dtype: str = MONEY_TYPE) -> Column:
     """An exact amount rounded half-up to the scale of ``dtype``; null when unreadable."""
-    s = money_text(c)
+    return read_money(money_text(c), dtype)
+
+
+def read_money(text: str | Column, dtype: str = MONEY_TYPE) -> Column:
+    """The amount that a text without currency marks states; null when unreadable."""
+    s = col_of(text)
     readable = ~F.upper(s).isin(*MONEY_NULL_WORDS) & is_decimal_text(s)
     return F.when(readable, s.try_cast(dtype))
 
 
 def coerce_quantity(c: str | Column) -> Column:
     """Whole units truncated toward zero; 0 when unreadable or outside the 32-bit range."""
-    s = strip(null_token(c))
+    return read_quantity(strip(null_token(c)))
+
+
+def read_quantity(text: str | Column) -> Column:
+    """The whole units that a stripped text states, or 0."""
+    s = col_of(text)
     # Without an exponent, truncation is the text before the decimal point ('-.5' and '.5' read as 0).
     whole = F.substring_index(s, ".", 1)
     value = (F.when(~is_decimal_text(s), F.lit(None).cast("int"))

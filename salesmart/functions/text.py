@@ -60,20 +60,23 @@ def null_token(c: str | Column, tokens=NULL_TOKENS) -> Column:
 
 def normalize_text(c: str | Column) -> Column:
     """Stripped text; null when null, blank or exactly 'nan' after stripping. Case is kept."""
-    t = strip(null_token(c))
-    return F.when(~t.isin("", "nan"), t)
+    return known_text(strip(null_token(c)))
+
+
+def known_text(stripped: str | Column, missing: str = "nan") -> Column:
+    """A stripped text, or null when it is blank or exactly ``missing``."""
+    t = col_of(stripped)
+    return F.when(~t.isin("", missing), t)
 
 
 def normalize_customer_name(c: str | Column) -> Column:
     """Stripped, lower-cased name; 'unknown' when missing, blank or 'nan'. Never null."""
-    n = F.lower(strip(null_token(c)))
-    return F.coalesce(F.when(~n.isin("", "nan"), n), F.lit(UNKNOWN))
+    return F.coalesce(known_text(F.lower(strip(null_token(c)))), F.lit(UNKNOWN))
 
 
 def normalize_customer_id(c: str | Column) -> Column:
     """Stripped, upper-cased customer code; null when missing, blank or 'NAN'."""
-    u = F.upper(strip(null_token(c)))
-    return F.when(~u.isin("", "NAN"), u)
+    return known_text(F.upper(strip(null_token(c))), "NAN")
 
 
 def name_hash_id(name: Column) -> Column:
@@ -89,8 +92,13 @@ def derive_customer_id(customer_id: str | Column, customer_name: str | Column) -
 def canonical_status(c: str | Column, mapping: dict[str, str] | None = None,
                      default: str = DEFAULT_STATUS) -> Column:
     """Map a raw status onto paid, pending, refunded or cancelled. Never null."""
+    return read_status(F.lower(strip(null_token(c))), mapping, default)
+
+
+def read_status(text: str | Column, mapping: dict[str, str] | None = None, default: str = DEFAULT_STATUS) -> Column:
+    """The canonical status that a stripped, lower-cased text means."""
     mapping = STATUS_MAP if mapping is None else mapping
-    key = F.lower(strip(null_token(c)))
+    key = col_of(text)
     expr = None
     for target in dict.fromkeys(mapping.values()):
         sources = [k for k, v in mapping.items() if v == target]

@@ -11,15 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import with_date
-from salesmart.functions.numbers import coerce_quantity, impute_total, parse_money
-from salesmart.functions.text import (
-    canonical_status,
-    derive_customer_id,
-    normalize_customer_name,
-    normalize_text,
-    null_token,
-)
+from salesmart.functions.dates import prepare_date_text, read_date
+from salesmart.functions.numbers import impute_total, money_text, read_money, read_quantity
+from salesmart.functions.text import UNKNOWN, known_text, name_hash_id, null_token, read_status, strip
 
 # The nine business columns of an export, in their expected order.
 BUSINESS_COLUMNS = ("invoice_id", "issue_date", "customer_id", "customer_name", "item_description", "qty",
@@ -74,16 +68,32 @@ def keep_last_of_null_keys(df: DataFrame, key: str = "invoice_id", order=SOURCE_
 
 def clean_columns(df: DataFrame, swap_year_first: bool = False,
                   status_map: dict[str, str] | None = None) -> DataFrame:
-    """Apply every column rule. Expects null tokens already mapped in the business columns."""
-    df = with_date(df, "issue_date", "issue_date", swap_year_first=swap_year_first)
-    return df.withColumns({
-        "customer_id": derive_customer_id("customer_id", "customer_name"),
-        "customer_name": normalize_customer_name("customer_name"),
-        "item_description": normalize_text("item_description"),
-        "qty": coerce_quantity("qty"),
-        "unit_price": parse_money("unit_price"),
-        "total": impute_total(coerce_quantity("qty"), parse_money("unit_price"), parse_money("total")),
-        "status": canonical_status("status", status_map),
+    """Apply every column rule. Expects null tokens already mapped in the business columns.
+
+    The rules look at a prepared text several times. It is a column of its own first, so that it is prepared once.
+    """
+    stripped = {c: strip(c) for c in ("customer_id", "customer_name", "item_description", "qty", "status")}
+    texts = df.withColumns(stripped | {
+        "issue_date": prepare_date_text("issue_date"),
+        "customer_id": F.upper(stripped["customer_id"]),
+        "customer_name": F.lower(stripped["customer_name"]),
+        "unit_price": money_text("unit_price"),
+        "total": money_text("total"),
+        "status": F.lower(stripped["status"]),
+    })
+    values = texts.withColumns({
+        "issue_date": read_date("issue_date", swap_year_first),
+        "customer_id": known_text("customer_id", "NAN"),
+        "customer_name": F.coalesce(known_text("customer_name"), F.lit(UNKNOWN)),
+        "item_description": known_text("item_description"),
+        "qty": read_quantity("qty"),
+        "unit_price": read_money("unit_price"),
+        "total": read_money("total"),
+        "status": read_status("status", status_map),
+    })
+    return values.withColumns({
+        "customer_id": F.coalesce("customer_id", name_hash_id(F.col("customer_name"))),
+        "total": impute_total("qty", "unit_price", "total"),
     })
 
 

@@ -32,6 +32,11 @@ def local_session(cpus: int | str = "*", app: str = "salesmart", shuffle_partiti
     )
 
 
+# Java never compiles a method longer than 8,000 bytes, and the column rules together generate a longer one. Under this
+# limit Spark evaluates such steps by many short methods instead, which takes less than half the time.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Settings for what is written or started inside; afterwards the session has its own ones again."""
@@ -79,5 +84,6 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     the written files, so retried tasks or lost executors cannot change what they see.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with settings(df.sparkSession, SHORT_METHODS):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

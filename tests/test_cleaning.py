@@ -4,6 +4,7 @@ import os
 import random
 
 import pandas as pd
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import (
@@ -15,6 +16,7 @@ from salesmart.operators.cleaning import (
     map_null_tokens,
 )
 from salesmart.operators.ordering import number_rows
+from salesmart.session import stage
 from tests.conftest import rows_of
 
 RAW = ", ".join(f"{c} string" for c in BUSINESS_COLUMNS) + ", export_file string, line_no bigint"
@@ -106,3 +108,24 @@ def test_invoice_order_puts_null_ids_last(spark):
                                "invoice_id string, export_file string, line_no bigint")
     got = rows_of(number_rows(df, invoice_order()).orderBy("position"), "invoice_id")
     assert got == [("B",), ("a",), ("b",), (None,)]
+
+
+def test_cleaning_prepares_each_date_text_once(spark):
+    rows = spark.range(1).select(*(F.col("id").cast("string").alias(c) for c in BUSINESS_COLUMNS))
+    plan = clean_columns(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(") == 1
+
+
+def test_staged_rows_are_computed_by_methods_that_java_compiles(spark, monkeypatch):
+    limits = []
+    write = DataFrameWriter.parquet
+
+    def noted(writer, *args, **kwargs):
+        limits.append(int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    assert stage(spark.range(3), "numbers").count() == 3
+    assert limits == [8000]
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before
