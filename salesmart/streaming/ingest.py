@@ -36,6 +36,7 @@ from salesmart.operators.cleaning import (
     keep_last_per_key,
     map_null_tokens,
 )
+from salesmart.session import SHORT_METHODS, settings
 from salesmart.sources.parts import Parts
 
 EXPORT_SCHEMA = StructType(
@@ -119,7 +120,8 @@ def ingest_exports(spark: SparkSession, landing: str, clean_path: str, checkpoin
     writer = (export_stream(spark, landing, file_format, max_files_per_trigger).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with settings(spark, SHORT_METHODS):
+        return writer.start()
 
 
 def clean_table(spark: SparkSession, path: str) -> CleanTable:

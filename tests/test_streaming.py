@@ -1,5 +1,6 @@
 """Continuous ingestion ends equal to the batch cleaning job, whatever the arrival grouping, across a restart."""
 
+import importlib
 import os
 import tempfile
 from datetime import datetime
@@ -120,3 +121,25 @@ def test_the_state_of_invoices_is_kept_on_disk(spark, tmp_path):
     measures = [name for progress in query.recentProgress for operator in progress["stateOperators"] for name in operator["customMetrics"]]
     assert any(name.startswith("rocksdb") for name in measures)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == own
+
+
+def noting_limits(monkeypatch, name):
+    """Note the longest method allowed whenever the streaming function ``name`` gets a micro-batch."""
+    limits = []
+    module, _, function = name.rpartition(".")
+    given = getattr(importlib.import_module(module), function)
+
+    def noted(batch, *args):
+        limits.append(batch.sparkSession.conf.get("spark.sql.codegen.hugeMethodLimit"))
+        return given(batch, *args)
+
+    monkeypatch.setattr(name, noted)
+    return limits
+
+
+@pytest.mark.parametrize("start, step", [(ingest_exports, "ingest.ingest_batch")])
+def test_streams_clean_lines_by_methods_that_java_compiles(spark, tmp_path, monkeypatch, start, step):
+    lines(spark, ("A1", "2024-01-05", "10", "f1")).write.parquet(f"{tmp_path}/landing/first")
+    limits = noting_limits(monkeypatch, f"salesmart.streaming.{step}")
+    start(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert limits == ["8000"]
