@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import in_utc
 from salesmart.operators.cleaning import BUSINESS_COLUMNS, clean_columns, map_null_tokens
-from salesmart.session import settings
+from salesmart.session import SHORT_METHODS, settings
 from salesmart.sources.parts import Parts
 from salesmart.streaming.ingest import export_stream
 
@@ -110,5 +110,5 @@ def follow_revenue(spark: SparkSession, landing: str, path: str, checkpoint: str
 
     writer = invoices.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    with settings(spark, STATE_ON_DISK):
+    with settings(spark, STATE_ON_DISK | SHORT_METHODS):
         return writer.start()

@@ -137,7 +137,7 @@ def noting_limits(monkeypatch, name):
     return limits
 
 
-@pytest.mark.parametrize("start, step", [(ingest_exports, "ingest.ingest_batch")])
+@pytest.mark.parametrize("start, step", [(ingest_exports, "ingest.ingest_batch"), (follow_revenue, "revenue.month_changes")])
 def test_streams_clean_lines_by_methods_that_java_compiles(spark, tmp_path, monkeypatch, start, step):
     lines(spark, ("A1", "2024-01-05", "10", "f1")).write.parquet(f"{tmp_path}/landing/first")
     limits = noting_limits(monkeypatch, f"salesmart.streaming.{step}")
