@@ -136,7 +136,7 @@ def dedup_exact(spark, data_dir):
 
 
 def sort_by_invoice(spark, data_dir):
-    positioned = star.with_invoice_position(_clean(spark, data_dir))
+    positioned = star.positioned_sales(_export(spark, data_dir))
     return positioned.select("position", *[c for c in cleaning.CLEAN_COLUMNS if c != "exported_at"])
 
 
@@ -212,7 +212,7 @@ def dim_customer(spark, data_dir):
 
 
 def dim_product(spark, data_dir):
-    return star.dim_product(star.with_invoice_position(_clean(spark, data_dir)))
+    return star.dim_product(star.positioned_sales(_export(spark, data_dir)))
 
 
 def dim_date(spark, data_dir):
@@ -234,7 +234,7 @@ def lookup_product_key_ci(spark, data_dir):
 
 
 def surrogate_keys(spark, data_dir):
-    positioned = star.with_invoice_position(_clean(spark, data_dir))
+    positioned = star.positioned_sales(_export(spark, data_dir))
     return star.new_products(positioned, _t(spark, data_dir, "wh_dim_product"))
 
 
@@ -413,7 +413,7 @@ def legacy_etl_run(spark, data_dir):
 
 def clean_csv_sink(spark, data_dir):
     out = run_folder(spark, "clean_csv")
-    positioned = star.with_invoice_position(_clean(spark, data_dir))
+    positioned = star.positioned_sales(_export(spark, data_dir))
     export_io.write_clean_csv(positioned, out)
     return export_io.read_csv_text(spark, out)
 

@@ -24,12 +24,14 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position", star
 
     Rows that tie in ``order`` get distinct, consecutive numbers in an unspecified order.
     """
-    spark = df.sparkSession
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-                .withColumn("_mid", F.monotonically_increasing_id()))
-    with_id = stage(laid_out, "ordered")
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return number_laid_out(df.repartitionByRange(partitions, *order).sortWithinPartitions(*order), name, start)
+
+
+def number_laid_out(df: DataFrame, name: str = "position", start: int | Column = 1) -> DataFrame:
+    """Add ``name``: positions of rows that stand in order already, from partition to partition and inside each."""
+    with_id = stage(df.withColumn("_mid", F.monotonically_increasing_id()), "ordered")
     part = F.shiftright(F.col("_mid"), _PART_BITS)
     place = F.col("_mid").bitwiseAND((1 << _PART_BITS) - 1)
     # One row per partition: a tiny table whose size is bounded by the partition count.

@@ -14,8 +14,8 @@ from pyspark.sql.types import StringType
 
 from salesmart.functions.dates import CALENDAR_COLUMNS, calendar_columns, date_key
 from salesmart.functions.text import UNKNOWN
-from salesmart.operators.cleaning import invoice_order
-from salesmart.operators.ordering import number_rows
+from salesmart.operators.cleaning import clean_in_invoice_order, invoice_order
+from salesmart.operators.ordering import number_laid_out, number_rows
 from salesmart.session import stage
 
 FACT_COLUMNS = ("sale_id", "invoice_id", "customer_id", "product_id", "date_id", "qty", "total", "status")
@@ -40,6 +40,11 @@ def with_invoice_position(clean: DataFrame, name: str = "position") -> DataFrame
     return number_rows(stage(clean, "clean"), invoice_order(), name=name)
 
 
+def positioned_sales(export: DataFrame, swap_year_first: bool = False, collapse_null_keys: bool = False) -> DataFrame:
+    """The clean rows of an export with their place in invoice order, moved by a single shuffle and written once."""
+    return number_laid_out(clean_in_invoice_order(export, swap_year_first, collapse_null_keys))
+
+
 def dim_customer(positioned: DataFrame) -> DataFrame:
     """One row per customer id, named by that customer's first row in invoice order."""
     first = F.min(F.struct(F.col("position"), F.col("customer_name")))

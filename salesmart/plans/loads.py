@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key
-from salesmart.operators.cleaning import clean_sales, invoice_order
+from salesmart.operators.cleaning import CLEAN_COLUMNS, clean_in_invoice_order, clean_sales, invoice_order
 from salesmart.operators.metrics import sales_by_month
-from salesmart.operators.ordering import number_rows
+from salesmart.operators.ordering import number_laid_out, number_rows
 from salesmart.operators.quality import foreign_key_check, profile_columns, profile_table, unique_key_check
 from salesmart.operators.star import (
     FACT_COLUMNS,
@@ -27,12 +27,12 @@ from salesmart.operators.star import (
     first_seen_products,
     insert_if_absent,
     lookup_product_key,
-    with_invoice_position,
+    positioned_sales,
     with_product_key,
 )
 from salesmart.plans.warehouse import Warehouse
-from salesmart.session import stage
-from salesmart.sources.export import csv_scan, write_clean_csv
+from salesmart.session import kept, stage
+from salesmart.sources.export import csv_scan, write_csv
 from salesmart.sources.parts import Parts
 
 # The star tables in the order they are appended, with their keys.
@@ -160,8 +160,7 @@ def incremental_load(export: DataFrame, warehouse: Warehouse, skip_existing: boo
     mark = export_mark(export, swap_year_first=swap_year_first, collapse_null_keys=collapse_null_keys)
     if (facts := finish_stopped_load(warehouse, mark)) is not None:
         return facts
-    clean = clean_sales(export, swap_year_first=swap_year_first, collapse_null_keys=collapse_null_keys)
-    return load_rows(with_invoice_position(clean), warehouse, mark, skip_existing)
+    return load_rows(positioned_sales(export, swap_year_first, collapse_null_keys), warehouse, mark, skip_existing)
 
 
 def reload_after_stop(export: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -185,11 +184,14 @@ def legacy_etl_run(export: DataFrame, clean_path: str, warehouse: Warehouse, rep
 
 
 def clean_and_load(export: DataFrame, clean_path: str, warehouse: Warehouse, swap_year_first: bool = False,
-                   collapse_null_keys: bool = False) -> None:
-    """Clean an export, write the clean CSV and load the star, under the current or the legacy rules."""
-    clean = clean_sales(export, swap_year_first=swap_year_first, collapse_null_keys=collapse_null_keys)
-    positioned = with_invoice_position(clean)
-    write_clean_csv(positioned, clean_path)
+                   collapse_null_keys: bool = False, latest: DataFrame | None = None) -> None:
+    """Clean an export, write the clean CSV and load the star, under the current or the legacy rules.
+
+    ``latest`` gives the export's ``latest_lines`` when they are at hand.
+    """
+    with kept(clean_in_invoice_order(export, swap_year_first, collapse_null_keys, latest)) as clean:
+        write_csv(clean.select(*CLEAN_COLUMNS), clean_path)
+        positioned = number_laid_out(clean)
     warehouse.create()
     mark = export_mark(export, swap_year_first=swap_year_first, collapse_null_keys=collapse_null_keys)
     if finish_stopped_load(warehouse, mark) is None:
@@ -252,7 +254,7 @@ def warehouse_as_of(warehouse: Warehouse, table: str, day: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, export: DataFrame) -> DataFrame:
     """Counts and totals from raw lines through clean rows to a fresh star schema, one row per measure."""
-    positioned = with_invoice_position(clean_sales(export))
+    positioned = positioned_sales(export)
     customers = stage(dim_customer(positioned), "customers")
     products = stage(dim_product(positioned), "products")
     dates = stage(dim_date(positioned), "dates")

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.cleaning import clean_sales
+from salesmart.operators.cleaning import latest_lines
 from salesmart.operators.ordering import number_rows
 from salesmart.operators.repair import repair_star
-from salesmart.operators.star import FACT_COLUMNS, with_invoice_position
+from salesmart.operators.star import FACT_COLUMNS, positioned_sales
 from salesmart.plans.dashboard import dashboard_metrics
 from salesmart.plans.loads import clean_and_load, plan_load
 from salesmart.plans.warehouse import Warehouse
-from salesmart.session import stage
+from salesmart.session import kept, stage
 
 # What an exported invoice may change on its stored fact.
 REVISED = ("customer_id", "product_id", "date_id", "qty", "total", "status")
@@ -49,7 +49,7 @@ def merge_export(export: DataFrame, warehouse: Warehouse, target: Warehouse) ->
     Unseen customers, products and dates join the stored ones, which never change. Returns all facts of
     ``target`` with their change.
     """
-    planned = plan_load(with_invoice_position(clean_sales(export)), warehouse)
+    planned = plan_load(positioned_sales(export), warehouse)
     merged = merge_facts(warehouse.table("fact_sales"), stage(planned["fact_sales"], "incoming_facts"))
     merged = stage(merged, "merged_facts")
     target.create()
@@ -85,8 +85,9 @@ def compare_legacy_rules(export: DataFrame, folder: str, legacy: Warehouse, corr
     date (null for undated facts) both loads' invoices and totals, and ``moved_in``, the invoices that
     only the old rules put in this month.
     """
-    clean_and_load(export, f"{folder}/legacy_clean_csv", legacy, swap_year_first=True, collapse_null_keys=True)
-    clean_and_load(export, f"{folder}/corrected_clean_csv", corrected)
+    with kept(latest_lines(export)) as latest:  # the same under both rules
+        clean_and_load(export, f"{folder}/legacy_clean_csv", legacy, swap_year_first=True, collapse_null_keys=True, latest=latest)
+        clean_and_load(export, f"{folder}/corrected_clean_csv", corrected, latest=latest)
     month = F.floor(F.col("date_id") / 100).cast("int")
     old = legacy.table("fact_sales").select("invoice_id", "total", month.alias("month_id"))
     new = corrected.table("fact_sales").select("invoice_id", "total", month.alias("month_id"))

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -77,6 +78,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` for several uses inside: computed once, and kept on the executors' disks with its partitions in order."""
+    with settings(df.sparkSession, SHORT_METHODS):
+        df = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint location and read it back.
 
@@ -85,5 +97,5 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, name)
     with settings(df.sparkSession, SHORT_METHODS):
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)

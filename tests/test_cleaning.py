@@ -11,11 +11,13 @@ from salesmart.operators.cleaning import (
     BUSINESS_COLUMNS,
     CLEAN_COLUMNS,
     clean_columns,
+    clean_in_invoice_order,
     clean_sales,
     invoice_order,
+    latest_lines,
     map_null_tokens,
 )
-from salesmart.operators.ordering import number_rows
+from salesmart.operators.ordering import number_laid_out, number_rows
 from salesmart.session import stage
 from tests.conftest import rows_of
 
@@ -129,3 +131,21 @@ def test_staged_rows_are_computed_by_methods_that_java_compiles(spark, monkeypat
     assert stage(spark.range(3), "numbers").count() == 3
     assert limits == [8000]
     assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before
+
+
+def test_rows_cleaned_in_invoice_order_are_those_of_the_cleaning_job(spark):
+    rows = [line(f"A{k % 300:04d}", f"f{k % 7}", k, str(k)) for k in range(900)]
+    rows += [line("A0150", "f8", k, str(k)) for k in range(60)]  # an id on more than one in a hundred lines
+    rows += [line(None, f"f{k % 3}", k, str(k % 40)) for k in range(80)]
+    export = spark.createDataFrame(rows, RAW).repartition(6)
+    for legacy in (False, True):
+        got = rows_of(number_laid_out(clean_in_invoice_order(export, legacy, legacy)).orderBy("position"))
+        expected = rows_of(number_rows(clean_sales(export, legacy, legacy), invoice_order()).orderBy("position"))
+        assert got == expected
+        assert [r[-1] for r in got] == list(range(1, len(got) + 1))
+
+
+def test_lines_are_moved_once_to_find_the_last_of_each_invoice_in_order(spark):
+    export = spark.createDataFrame([line(f"A{k:04d}", "f1", k) for k in range(500)], RAW)
+    plan = latest_lines(export)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
